@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import behavior, purchases, reviews
+from basketry.operators import behavior, customers, purchases, quality, reviews
 from basketry.sources.tables import movie_reviews, purchase_lines
 
 # Stamp used by reports that need a fixed run time.
@@ -105,3 +105,72 @@ def purchasers_without_reviews(spark: SparkSession, root: str) -> DataFrame:
 def reviewers_without_purchases(spark: SparkSession, root: str) -> DataFrame:
     return behavior.reviewers_without_purchases(purchase_lines(spark, root),
                                                 movie_reviews(spark, root))
+
+
+def validate_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_purchases(purchase_lines(spark, root))
+
+
+def duplicate_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_purchase_lines(purchase_lines(spark, root))
+
+
+def late_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_purchase_lines(purchase_lines(spark, root))
+
+
+def price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_anomalies(purchase_lines(spark, root))
+
+
+def stock_code_description_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.stock_code_description_variants(purchase_lines(spark, root))
+
+
+def customer_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_country_conflicts(purchase_lines(spark, root))
+
+
+def parse_customer_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.parse_customer_ids(purchase_lines(spark, root), movie_reviews(spark, root))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm(purchase_lines(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_scores(customers.customer_rfm(purchase_lines(spark, root)))
+
+
+def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.monthly_cohort_retention(purchase_lines(spark, root))
+
+
+def days_between_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return customers.days_between_invoices(purchase_lines(spark, root))
+
+
+def new_vs_returning_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_customers_monthly(purchase_lines(spark, root))
+
+
+def customer_spend_rank(spark: SparkSession, root: str) -> DataFrame:
+    p = purchase_lines(spark, root)
+    return customers.customer_spend_rank(purchases.customer_spend(p), customers.main_country(p))
+
+
+def cancellation_matching(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cancellation_matching(purchase_lines(spark, root))
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return customers.price_changes(purchase_lines(spark, root))
+
+
+def median_invoice_value_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return customers.median_invoice_value_by_country(purchase_lines(spark, root))
+
+
+def daily_sales_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    return customers.daily_sales_rolling_7d(purchase_lines(spark, root))
