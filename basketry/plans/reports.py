@@ -9,8 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import behavior, customers, purchases, quality, reviews
-from basketry.sources.tables import movie_reviews, purchase_lines
+from basketry.operators import (
+    approx,
+    behavior,
+    customers,
+    graph,
+    model,
+    purchases,
+    quality,
+    reviews,
+    runs,
+    similarity,
+)
+from basketry.sources.tables import movie_reviews, purchase_lines, run_requests
+from basketry.sources.workspace import new_work_dir
 
 # Stamp used by reports that need a fixed run time.
 DEFAULT_RUN_TS = "2026-12-01T00:00:00+00:00"
@@ -174,3 +186,63 @@ def median_invoice_value_by_country(spark: SparkSession, root: str) -> DataFrame
 
 def daily_sales_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     return customers.daily_sales_rolling_7d(purchase_lines(spark, root))
+
+
+def positive_rate_by_spend_decile(spark: SparkSession, root: str) -> DataFrame:
+    return behavior.positive_rate_by_spend_decile(customer_behavior_from_tables(spark, root))
+
+
+def spend_review_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return behavior.spend_review_correlation(customer_behavior_from_tables(spark, root))
+
+
+def behavior_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return behavior.behavior_by_country(customer_behavior_from_tables(spark, root),
+                                        purchase_lines(spark, root))
+
+
+def resolve_run_stamps(spark: SparkSession, root: str) -> DataFrame:
+    return runs.resolve_run_stamps(run_requests(spark, root))
+
+
+def latest_run_per_date(spark: SparkSession, root: str) -> DataFrame:
+    return runs.latest_run_per_date(run_requests(spark, root))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(purchase_lines(spark, root))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_line_amount_quantiles(purchase_lines(spark, root))
+
+
+def approx_top_stock_codes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_stock_codes(purchase_lines(spark, root))
+
+
+def stock_code_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.stock_code_components(purchase_lines(spark, root))
+
+
+def stock_code_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.stock_code_pagerank(purchase_lines(spark, root))
+
+
+def frequent_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return graph.frequent_item_pairs(purchase_lines(spark, root))
+
+
+def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_reviews(movie_reviews(spark, root))
+
+
+def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train, save, reload and score; the model lands in a fresh folder
+    under the session's shared checkpoint folder."""
+    return model.review_rating_model(movie_reviews(spark, root),
+                                     new_work_dir(spark, "rating-model"))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return model.customer_segments_kmeans(customers.customer_rfm(purchase_lines(spark, root)))
