@@ -246,3 +246,33 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return model.customer_segments_kmeans(customers.customer_rfm(purchase_lines(spark, root)))
+
+
+def validate_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every line, writing accepted lines (declared schema) and
+    rejected lines (with their failing columns) to two folders."""
+    from basketry.sources.files import write_parquet
+    p = purchase_lines(spark, root)
+    accepted, rejected = quality.split_by_contract(p)
+    work = new_work_dir(spark, "contract")
+    write_parquet(accepted, f"{work}/accepted")
+    write_parquet(rejected, f"{work}/quarantine")
+    return quality.validate_purchases(p)
+
+
+def dedup_purchase_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the deduplicated purchase lines and read them back."""
+    from basketry.sources.files import read_parquet, write_parquet
+    target = new_work_dir(spark, "dedup")
+    write_parquet(quality.dedup_purchase_lines(purchase_lines(spark, root)), target)
+    return read_parquet(spark, target)
+
+
+def invalid_customer_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rows with a missing or unreadable customer id, then count
+    them per source and raw id text from the quarantine."""
+    from basketry.sources.files import read_parquet, write_parquet
+    target = new_work_dir(spark, "quarantine")
+    rows = quality.invalid_customer_rows(purchase_lines(spark, root), movie_reviews(spark, root))
+    write_parquet(rows, target)
+    return quality.invalid_customer_keys(read_parquet(spark, target))
