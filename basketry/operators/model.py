@@ -16,32 +16,39 @@ from basketry.operators.similarity import distinct_reviews
 HIGH_RATING = 7
 
 
+def model_words(text: F.Column) -> F.Column:
+    """Lower-case runs of letters (apostrophes kept).  Unlike the keyword
+    rule's tokens, punctuation is split off and stop words stay, so 'good.'
+    counts as 'good' and 'not good' keeps its negation."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}']+")
+    return F.filter(words, lambda w: w != "")
+
+
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """One review per id with ``label`` (1 for rating >= 7, 0 below, null when
-    rating or text is missing), ``tokens`` and a hold-out flag (id mod 5 = 0)."""
+    rating or text is missing), ``words`` and a hold-out flag (id mod 5 = 0)."""
     d = distinct_reviews(reviews)
     label = F.when(F.col("review_rating").isNotNull() & F.col("review_str").isNotNull(),
                    (F.col("review_rating") >= HIGH_RATING).cast("double"))
-    toks = F.filter(clean_tokens(F.coalesce("review_str", F.lit(""))), lambda t: t != "")
-    return d.select("id_review", label.alias("label"), toks.alias("tokens"),
+    return d.select("id_review", label.alias("label"), model_words(F.col("review_str")).alias("words"),
                     (F.pmod("id_review", F.lit(5)) == 0).alias("held_out"))
 
 
-def train_rating_model(train: DataFrame, num_features: int = 1 << 18):
-    """Fit tokens -> term frequencies (words and word pairs) -> IDF ->
-    logistic regression."""
+def train_rating_model(train: DataFrame, vocab_size: int = 1 << 16, min_df: int = 3):
+    """Fit words and word pairs -> binary bag of terms (vocabulary learnt
+    from the training set) -> IDF weights -> logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF, NGram, VectorAssembler
+    from pyspark.ml.feature import IDF, CountVectorizer, NGram, SQLTransformer
 
     pipe = Pipeline(stages=[
-        NGram(n=2, inputCol="tokens", outputCol="bigrams"),
-        HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=num_features),
-        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
-        VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                           regParam=0.02, elasticNetParam=0.0),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=min_df,
+                        binary=True),
+        IDF(inputCol="tf", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+                           regParam=0.05, elasticNetParam=0.0),
     ])
     return pipe.fit(train)
 
