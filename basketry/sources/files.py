@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 # Written for null; the empty string is written as a quoted empty field.
 DEFAULT_NULL = ""
+# Read for a quoted empty field, then turned back into ''.  Spark's CSV reader
+# would otherwise read both an unquoted empty field (null) and a quoted empty
+# field ('') as null when the null marker is the empty string.
+EMPTY_MARK = "\u0000"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -41,6 +45,7 @@ def csv_read_options(null_value: str = DEFAULT_NULL, multi_line: bool = True) ->
         "quote": '"',
         "escape": '"',
         "nullValue": null_value,
+        "emptyValue": EMPTY_MARK,
         "multiLine": str(multi_line).lower(),
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -60,8 +65,15 @@ def read_csv_text(spark: SparkSession, path: str, null_value: str = DEFAULT_NULL
     """Read a CSV folder or file with a header; every column nullable text.
 
     No type is inferred: the schema is the header's names, all strings.
+    An unquoted empty field is null, a quoted empty field is ''.
     """
-    return spark.read.options(**csv_read_options(null_value, multi_line)).csv(path)
+    return restore_empty(spark.read.options(**csv_read_options(null_value, multi_line)).csv(path))
+
+
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker back into the empty string."""
+    return df.select([F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                      for c in df.columns])
 
 
 def infer_csv_types(spark: SparkSession, path: str, null_value: str = DEFAULT_NULL) -> DataFrame:
