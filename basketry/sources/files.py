@@ -90,7 +90,7 @@ def infer_csv_types(spark: SparkSession, path: str, null_value: str = DEFAULT_NU
                  "timestampNTZFormat": TIMESTAMP_TEXT, "preferDate": "false",
                  "nanValue": "\u0000NaN", "positiveInf": "\u0000Inf", "negativeInf": "\u0000-Inf"})
     schema = spark.read.options(**opts).csv(path).schema
-    names = {"integer": "int", "bigint": "bigint", "double": "double",
+    names = {"int": "int", "bigint": "bigint", "double": "double",
              "timestamp": "timestamp", "timestamp_ntz": "timestamp"}
     rows = [(i + 1, f.name, names.get(f.dataType.simpleString(), "string"))
             for i, f in enumerate(schema.fields)]
