@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import clean_tokens
+from basketry.sources.workspace import shared_root
 
 NUM_BANDS = 10
 ROWS_PER_BAND = 5
@@ -44,14 +45,26 @@ def shingles(text: F.Column, size: int = SHINGLE_SIZE) -> F.Column:
     return F.when(n >= size, F.array_distinct(grams))
 
 
+# A prime just above 2**32: hash values are reduced modulo it.
+MINHASH_PRIME = 4294967311
+
+
 def minhash_signatures(docs: DataFrame, num_hashes: int) -> DataFrame:
-    """``(id_review, m0 .. m{k-1})``: for each of ``num_hashes`` seeded hash
-    functions, the minimum over the review's shingles.  Shingles are exploded
-    once and the minima are one hash aggregation (partial per task, so a
-    review's rows collapse before the shuffle)."""
-    ex = docs.select("id_review", F.explode("sh").alias("s"))
-    h = F.xxhash64("s")
-    mins = [F.min(F.xxhash64(h, F.lit(j))).alias(f"m{j}") for j in range(num_hashes)]
+    """``(id_review, m0 .. m{k-1})``: for each of ``num_hashes`` hash
+    functions, the minimum over the review's shingles.
+
+    Each shingle is hashed once with xxhash64; the k functions are derived by
+    double hashing, ``(h1 + j * h2) mod p`` with the two 32-bit halves of that
+    hash, which stays within 64-bit range (no overflow under ANSI mode).
+    Shingles are exploded once and the minima are one hash aggregation whose
+    partial phase collapses each review's rows before the shuffle.
+    """
+    ex = docs.select("id_review", F.explode("sh").alias("s")).select(
+        "id_review", F.xxhash64("s").alias("h"))
+    ex = ex.select("id_review", F.shiftrightunsigned("h", 32).alias("h1"),
+                   F.col("h").bitwiseAND(F.lit(0xFFFFFFFF)).alias("h2"))
+    mins = [F.min(F.pmod(F.col("h1") + F.lit(j) * F.col("h2"), F.lit(MINHASH_PRIME))).alias(f"m{j}")
+            for j in range(num_hashes)]
     return ex.groupBy("id_review").agg(*mins)
 
 
@@ -62,6 +75,10 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.7,
     docs = (distinct_reviews(reviews)
             .select("id_review", shingles(F.col("review_str")).alias("sh"))
             .where(F.col("sh").isNotNull()))
+    # the shingle sets feed the signatures and both sides of the verification;
+    # checkpointing them tokenizes every text once
+    shared_root(docs.sparkSession)
+    docs = docs.checkpoint(eager=True)
     sig = minhash_signatures(docs, bands * rows)
     band_keys = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + i}") for i in range(rows)])
                           for b in range(bands)])
