@@ -210,23 +210,35 @@ FROM b
 
 def cancellation_matching(purchases: DataFrame) -> DataFrame:
     """Each cancellation line matched to the latest sale line at or before
-    it with the same customer key and StockCode (as-of join).
-
-    Sales and cancellations of one (customer, code) are merged into one
-    ordered stream -- sales before cancellations at the same instant, then by
-    index -- and each cancellation takes the last sale seen before it.
+    it with the same customer key and StockCode (an as-of join).
+
+    Sales and cancellations of one (customer, code) form one stream ordered
+    by (InvoiceDate, sales before cancellations at the same instant, index).
+    With exact positions -- P in the merged stream, Q among cancellations --
+    a cancellation has ``P - Q`` sales before it, and its match is the sale at
+    position ``P - Q - 1`` among sales: an equi-join on (customer, code,
+    position), which hashes evenly however many lines one customer and code
+    share.  No window puts a (customer, code) group in one task.
     """
     p = prepare_purchases(purchases).where(F.col("kind").isin("sale", "cancellation"))
     is_cancel = F.col("kind") == "cancellation"
-    stream = p.where(F.col("ckey").isNotNull()).select(
-        "ckey", "StockCode", "index", "InvoiceDate", is_cancel.alias("c"))
-    w = (Window.partitionBy("ckey", "StockCode")
-         .orderBy("InvoiceDate", "c", "index")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    last_sale = F.last(F.when(~F.col("c"), F.struct("index", "InvoiceDate")), ignorenulls=True).over(w)
-    matched = (stream.withColumn("m", last_sale).where("c")
-               .select("index", F.col("m.index").alias("matched_index"),
-                       _days_between(F.col("m.InvoiceDate"), F.col("InvoiceDate")).alias("gap_days")))
+    keyed = p.where(F.col("ckey").isNotNull()).select(
+        "ckey", "StockCode", "index", "InvoiceDate", is_cancel.alias("c"),
+        F.struct("InvoiceDate", is_cancel, "index").alias("_order"))
+    group = ["ckey", "StockCode"]
+    merged = ordered_positions(keyed, group, "_order").select(
+        "index", F.col("position").alias("merged_pos"))
+    cancels = ordered_positions(keyed.where("c"), group, "_order").select(
+        *group, "index", "InvoiceDate", F.col("position").alias("cancel_pos"))
+    sales = ordered_positions(keyed.where(~F.col("c")), group, "_order").select(
+        *[F.col(g).alias("_s_" + g) for g in group], F.col("index").alias("matched_index"),
+        F.col("InvoiceDate").alias("_s_date"), F.col("position").alias("_s_pos"))
+    want = (cancels.join(merged, "index")
+            .withColumn("_want", F.col("merged_pos") - F.col("cancel_pos") - 1))
+    cond = [F.col(g) == F.col("_s_" + g) for g in group] + [F.col("_want") == F.col("_s_pos")]
+    matched = want.join(sales, cond, "left").select(
+        "index", "matched_index",
+        _days_between(F.col("_s_date"), F.col("InvoiceDate")).alias("gap_days"))
     unkeyed = p.where(is_cancel & F.col("ckey").isNull()).select(
         "index", F.lit(None).cast("bigint").alias("matched_index"),
         F.lit(None).cast("double").alias("gap_days"))
