@@ -116,22 +116,22 @@ def frequent_item_pairs(purchases: DataFrame, min_invoices: int = 50) -> DataFra
     confidence both ways and lift."""
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (memberships(purchases).groupBy("InvoiceNo")
-               .agg(F.collect_set("StockCode").alias("items")))
+    lines = memberships(purchases)
+    baskets = lines.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
     n = baskets.count()
     if n == 0:
         schema = ("code_a string, code_b string, together bigint, support double, "
                   "confidence_ab double, confidence_ba double, lift double")
         return purchases.sparkSession.createDataFrame([], schema)
     model = FPGrowth(itemsCol="items", minSupport=min_invoices / n, minConfidence=0.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"),
-                                                      F.col("freq").alias("cnt"))
-    pairs = sets.where(F.size("items") == 2).select(
+    # the mined itemsets are used once (pairs); per-code basket counts come
+    # from a plain aggregation of the memberships
+    pairs = model.freqItemsets.where(F.size("items") == 2).select(
         F.array_min("items").alias("code_a"), F.array_max("items").alias("code_b"),
         F.col("freq").alias("together"))
-    a = singles.select(F.col("code").alias("code_a"), F.col("cnt").alias("na"))
-    b = singles.select(F.col("code").alias("code_b"), F.col("cnt").alias("nb"))
+    singles = lines.groupBy("StockCode").agg(F.count(F.lit(1)).alias("cnt"))
+    a = singles.select(F.col("StockCode").alias("code_a"), F.col("cnt").alias("na"))
+    b = singles.select(F.col("StockCode").alias("code_b"), F.col("cnt").alias("nb"))
     j = pairs.join(a, "code_a").join(b, "code_b")
     return j.select(
         "code_a", "code_b", "together",
