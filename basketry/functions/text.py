@@ -1,6 +1,6 @@
 """Review text: tokenizing, stop-word removal and the keyword flag.
 
-Tokens follow the classic Spark ML ``Tokenizer`` contract, expressed with
+Tokens follow the behaviour of Spark ML's ``Tokenizer``, expressed with
 native string functions so the work stays inside whole-stage codegen:
 
 * the text is lower-cased and split at every single ASCII white-space

@@ -253,8 +253,8 @@ def validate_purchases_job(spark: SparkSession, root: str) -> DataFrame:
     rejected lines (with their failing columns) to two folders."""
     from basketry.sources.files import write_parquet
     p = purchase_lines(spark, root)
-    accepted, rejected = quality.split_by_contract(p)
-    work = new_work_dir(spark, "contract")
+    accepted, rejected = quality.split_by_declared_schema(p)
+    work = new_work_dir(spark, "declared-schema")
     write_parquet(accepted, f"{work}/accepted")
     write_parquet(rejected, f"{work}/quarantine")
     return quality.validate_purchases(p)
