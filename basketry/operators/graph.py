@@ -70,10 +70,10 @@ def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float
     undirected graph a dangling code is isolated, so it receives no in-flow
     and the dangling mass ``D`` has the closed form
     ``n_d (1 - d) / N / (1 - d n_d / N)``; it is constant across iterations,
-    leaving one bipartite propagation per iteration.  Convergence (L1 change
-    below ``tol`` per iteration) is checked every ``check_every``
-    iterations; the ranks are checkpointed after every iteration, which keeps
-    each plan one iteration deep.
+    leaving one bipartite propagation per iteration.  Every ``check_every``
+    iterations the ranks are checkpointed and the run stops once the L1
+    change over those iterations is below ``tol``.  Each iteration reads the
+    previous ranks once, so a plan grows by one iteration at a time.
     """
     edges = memberships(purchases)
     basket = edges.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("k"))
@@ -101,13 +101,14 @@ def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float
             F.sum(F.col("invoice_sum") - F.col("own")).alias("inflow"))
         moved = inflow.select("StockCode", "W", (F.lit(base) + damping * F.col("inflow")).alias("rank"))
         isolated = nodes.where(F.col("W") == 0).select("StockCode", "W", F.lit(base).alias("rank"))
-        ranks = moved.unionByName(isolated).checkpoint(eager=True)
+        ranks = moved.unionByName(isolated)
         if step % check_every == 0:
+            ranks = ranks.checkpoint(eager=True)
             delta = (ranks.join(previous.select("StockCode", F.col("rank").alias("old")), "StockCode")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             if delta is None or delta < tol:
                 break
-        previous = ranks
+            previous = ranks
     return ranks.select("StockCode", "rank")
 
 
