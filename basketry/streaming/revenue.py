@@ -3,7 +3,10 @@
 Each purchase line counts toward the calendar day (UTC) of its InvoiceDate.
 A day's total is emitted once, when the watermark -- the latest InvoiceDate
 seen minus the allowed lateness -- passes the end of the day; lines for a
-day that is already closed are dropped, as late data.  Windows align to UTC
+day that is already closed are dropped, as late data.  Lines within the
+allowed lateness are always counted; as with any Spark watermark, a line a
+little later than that may still count if it arrives before the day's
+state is closed.  Windows align to UTC
 midnight because InvoiceDate (a zone-less UTC time) is turned into an
 instant by its epoch offset, independent of the session time zone.
 """

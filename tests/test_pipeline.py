@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import os
+import time
 import zipfile
 
 import pytest
@@ -206,3 +207,64 @@ def test_stream_classifier_restarts_exactly_once(spark, scratch, data_root):
     q.processAllAvailable()
     q.stop()
     assert_same_rows(spark.read.parquet(sink), classify_reviews(reviews).collect())
+
+
+def test_double_money_matches_text_rounding_within_a_cent(spark, data_root):
+    from basketry.operators.purchases import spend_text_rounding
+
+    p = spark.read.parquet(f"{data_root}/sf0.001/purchase_lines.parquet")
+    r = classify_reviews(spark.read.parquet(f"{data_root}/sf0.001/movie_reviews.parquet"))
+    stamp = resolve_run_ts("2026-12-01")
+    exact = {x.CustomerID: x.amount_spent for x in customer_behavior(p, r, stamp).collect()}
+    legacy = {x.CustomerID: x.amount_spent for x in customer_behavior(p, r, stamp, "double").collect()}
+    texts = {x.CustomerID: x.amount_spent for x in spend_text_rounding(p).collect()}
+    assert set(exact) == set(legacy)
+    for k, v in legacy.items():
+        assert v == texts[k]
+        assert (v is None) == (exact[k] is None)
+        if v is not None:
+            assert abs(v - exact[k]) <= 0.0100001
+
+
+def test_command_line_runs_the_pipeline(spark, scratch):
+    from basketry.__main__ import main
+
+    p_dir, r_dir = _flow_inputs(spark, scratch)
+    work = os.path.join(scratch, "cli")
+    main(["pipeline", "--purchases", p_dir, "--reviews", r_dir, "--work", work,
+          "--date", "2021-11-20T10:00:00+02:00"])
+    out = files.read_parquet(spark, jobs.pipeline_paths(work)["behavior"])
+    assert out.count() == 4
+
+
+def test_catalog_table_if_absent(spark, scratch):
+    name = "declared_purchases_" + os.path.basename(scratch).replace("-", "_")
+    jdbc.ensure_catalog_table(spark, name, jobs.DECLARED_PURCHASES)
+    spark.sql(f"INSERT INTO {name} SELECT 1, 'a', 'b', 1, timestamp_ntz'2021-01-01 00:00:00', 1.5, 7, 'x'")
+    jdbc.ensure_catalog_table(spark, name, jobs.DECLARED_PURCHASES)
+    assert spark.table(name).count() == 1
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
+    from basketry.streaming import revenue
+
+    rows = [("2026-01-01 10:00:00", "2", "1.5"), ("2026-01-01 23:00:00", "1", "1.0"),
+            ("2026-01-05 09:00:00", "1", "2.0"), ("2026-01-09 09:00:00", "1", "3.0"),
+            ("2026-01-01 12:00:00", "1", "100.0")]
+    landing = os.path.join(scratch, "landing")
+    cols = ["index", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            "UnitPrice", "CustomerID", "Country"]
+    for i, (when, qty, price) in enumerate(rows):
+        one = spark.createDataFrame([(str(i), "1", "A", None, qty, when, price, "7", "UK")],
+                                    ", ".join(f"{c} string" for c in cols))
+        one.coalesce(1).write.mode("append").options(**files.csv_write_options()).csv(landing)
+        time.sleep(1.1)  # files are picked up in modification-time order
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    q = revenue.start_daily_revenue_stream(spark, landing, sink, ckpt, lateness="1 day",
+                                           files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    got = {r.day.isoformat(): (r.revenue, r.lines) for r in spark.read.parquet(sink).collect()}
+    # the 100.0 line for Jan 1 arrives after Jan 1 was closed and emitted, and is dropped
+    assert got == {"2026-01-01": (4.0, 2), "2026-01-05": (2.0, 1)}
