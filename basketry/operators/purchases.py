@@ -281,3 +281,26 @@ WITH g AS (SELECT month, StockCode, {duck.money('sum(amount)')} AS revenue
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, StockCode) AS INTEGER) AS rank FROM g)
 SELECT month, rank, StockCode, revenue FROM r WHERE rank <= 10
 """
+
+
+def stock_code_monthly_share(purchases: DataFrame) -> DataFrame:
+    """Each stock code's net revenue per month and that month's share of the
+    code's net revenue over all months (seasonality).  Codes whose amounts are
+    all null are left out; the share is null when the code's total is 0."""
+    p = prepare_purchases(purchases)
+    g = (p.groupBy("StockCode", "month").agg(F.sum("amount").alias("s"))
+         .where(F.col("s").isNotNull()))
+    total = F.sum("s").over(Window.partitionBy("StockCode"))
+    return g.select("StockCode", "month", money_double(F.col("s")).alias("revenue"),
+                    F.when(total != 0, F.col("s").cast("double") / total.cast("double"))
+                    .alias("share"))
+
+
+STOCK_CODE_MONTHLY_SHARE_SQL = f"""
+WITH g AS (SELECT StockCode, month, sum(amount) AS s FROM ({duck.PURCHASES})
+           GROUP BY 1, 2 HAVING sum(amount) IS NOT NULL)
+SELECT StockCode, month, {duck.money('s')} AS revenue,
+       CASE WHEN sum(s) OVER (PARTITION BY StockCode) <> 0
+            THEN CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY StockCode) AS DOUBLE) END AS share
+FROM g
+"""

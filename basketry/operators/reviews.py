@@ -127,3 +127,30 @@ def review_length_by_customer(reviews: DataFrame, keyword: str = DEFAULT_KEYWORD
 def stop_words_sql_list(words=STOP_WORDS) -> str:
     """The stop-word list as a DuckDB list literal."""
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def keyword_rule_vs_rating(reviews: DataFrame, keyword: str = DEFAULT_KEYWORD,
+                           high_rating: int = 7) -> DataFrame:
+    """How the keyword flag agrees with the reviewer's own rating.
+
+    One row per (flag, rating class) over reviews with both a flag and a
+    rating: ``rated_high`` is rating >= ``high_rating``.  ``reviews`` counts
+    rows, ``share_of_flag`` is the row's share among reviews with the same
+    flag, so ``share_of_flag`` for (1, true) is the rule's precision.
+    """
+    r = (reviews.select(review_flag("review_str", keyword).alias("flag"),
+                        (F.col("review_rating") >= high_rating).alias("rated_high"))
+         .where(F.col("flag").isNotNull() & F.col("rated_high").isNotNull()))
+    g = r.groupBy("flag", "rated_high").agg(F.count(F.lit(1)).alias("reviews"))
+    from pyspark.sql import Window
+    per_flag = F.sum("reviews").over(Window.partitionBy("flag"))
+    return g.select("flag", "rated_high", "reviews", (F.col("reviews") / per_flag).alias("share_of_flag"))
+
+
+KEYWORD_RULE_VS_RATING_SQL = f"""
+WITH r AS (SELECT {duck.FLAG} AS flag, review_rating >= 7 AS rated_high FROM movie_reviews),
+g AS (SELECT flag, rated_high, count(*) AS reviews FROM r
+      WHERE flag IS NOT NULL AND rated_high IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(flag AS INTEGER) AS flag, rated_high, reviews,
+       reviews / sum(reviews) OVER (PARTITION BY flag) AS share_of_flag FROM g
+"""

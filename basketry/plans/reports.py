@@ -276,3 +276,11 @@ def invalid_customer_keys_job(spark: SparkSession, root: str) -> DataFrame:
     rows = quality.invalid_customer_rows(purchase_lines(spark, root), movie_reviews(spark, root))
     write_parquet(rows, target)
     return quality.invalid_customer_keys(read_parquet(spark, target))
+
+
+def keyword_rule_vs_rating(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.keyword_rule_vs_rating(movie_reviews(spark, root))
+
+
+def stock_code_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.stock_code_monthly_share(purchase_lines(spark, root))
