@@ -265,7 +265,9 @@ def price_changes(purchases: DataFrame) -> DataFrame:
          .select("index", "StockCode", "InvoiceDate", "unit_price",
                  F.struct("InvoiceDate", "index").alias("_order")))
     prev = with_previous(p, ["StockCode"], "_order", ["unit_price"])
-    ch = (F.col("unit_price") - F.col("prev_unit_price")) / F.col("prev_unit_price")
+    # exact difference, then a double division (decimal division would cap the scale)
+    ch = ((F.col("unit_price") - F.col("prev_unit_price")).cast("double")
+          / F.col("prev_unit_price").cast("double"))
     return (prev.where(F.col("prev_unit_price").isNotNull()
                        & (F.col("unit_price") != F.col("prev_unit_price")))
             .select("index", "StockCode", "InvoiceDate",

@@ -154,3 +154,39 @@ g AS (SELECT flag, rated_high, count(*) AS reviews FROM r
 SELECT CAST(flag AS INTEGER) AS flag, rated_high, reviews,
        reviews / sum(reviews) OVER (PARTITION BY flag) AS share_of_flag FROM g
 """
+
+
+def _duck_tokens(c: str) -> str:
+    lowered = f"lower({c})"
+    stripped = f"regexp_replace({lowered}, '{duck.WS}+$', '')"
+    return (f"CASE WHEN {c} IS NULL THEN NULL "
+            f"WHEN length({c}) > 0 AND {stripped} = '' THEN CAST([] AS VARCHAR[]) "
+            f"ELSE regexp_split_to_array({stripped}, '{duck.WS}') END")
+
+
+def _duck_clean(tokens: str) -> str:
+    return f"list_filter({tokens}, lambda t: NOT list_contains({stop_words_sql_list()}, t))"
+
+
+REVIEW_TOKENS_SQL = f"""
+WITH t AS (SELECT id_review, cid, {_duck_tokens('review_str')} AS tokens FROM movie_reviews)
+SELECT id_review, cid, tokens, {_duck_clean('tokens')} AS clean_tokens FROM t
+"""
+
+TOKEN_FREQUENCIES_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid,
+                  list_filter({_duck_clean(_duck_tokens('review_str'))}, lambda x: x <> '') AS c
+           FROM movie_reviews),
+u AS (SELECT rid, unnest(c) AS token FROM t)
+SELECT token, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM u GROUP BY token
+"""
+
+REVIEW_LENGTH_BY_CUSTOMER_SQL = f"""
+WITH r AS (SELECT {duck.key('cid')} AS CustomerID, length(review_str) AS chars,
+                  len(list_filter({_duck_clean(_duck_tokens('review_str'))}, lambda x: x <> '')) AS words,
+                  {duck.FLAG} AS flag
+           FROM movie_reviews WHERE review_str IS NOT NULL)
+SELECT CustomerID, count(*) AS reviews, avg(chars) AS avg_chars, avg(words) AS avg_words,
+       CAST(max(chars) AS INTEGER) AS max_chars, CAST(sum(flag) AS BIGINT) AS positive
+FROM r WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+"""
