@@ -212,3 +212,18 @@ def test_approx_reports_within_bounds(spark, data_root):
         lo = sum(1 for v in vals if v < r.value - 1e-9) + 1
         hi = sum(1 for v in vals if v <= r.value + 1e-9)
         assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_kmeans_segments_cover_every_customer(spark, data_root):
+    from basketry.operators import customers, model
+
+    rfm = customers.customer_rfm(spark.read.parquet(f"{data_root}/sf0.01/purchase_lines.parquet"))
+    seg = model.customer_segments_kmeans(rfm, k=4).collect()
+    assert sorted(r.CustomerID for r in seg) == sorted(r.CustomerID for r in rfm.collect())
+    assert {r.segment for r in seg} <= {0, 1, 2, 3}
+    assert all(r.distance >= 0 for r in seg)
+    means = defaultdict(list)
+    for r in seg:
+        means[r.segment].append(r.monetary)
+    ordered = [sum(v) / len(v) for _, v in sorted(means.items())]
+    assert ordered == sorted(ordered)
