@@ -79,15 +79,22 @@ def spend_text_rounding(purchases: DataFrame) -> DataFrame:
 
 def invoices_with_country(purchases: DataFrame) -> DataFrame:
     """``invoice_totals`` plus ``first_country``: the Country of the invoice's
-    line with the smallest index, used to place an invoice in a country."""
+    line with the smallest index, used to place an invoice in a country.
+
+    Lines are first reduced to one row per (invoice, customer key), so the
+    distinct-customer count needs no Expand over raw lines."""
     p = prepare_purchases(purchases)
-    return (p.groupBy("InvoiceNo")
-            .agg(F.min("InvoiceDate").alias("invoice_date"),
+    per_key = p.groupBy("InvoiceNo", "ckey").agg(
+        F.min("InvoiceDate").alias("d"), F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("s"), F.min("index").alias("i"),
+        F.min_by("Country", "index").alias("c"))
+    return (per_key.groupBy("InvoiceNo")
+            .agg(F.min("d").alias("invoice_date"),
                  F.min("ckey").alias("CustomerID"),
-                 F.count_distinct("ckey").alias("customers"),
-                 F.count(F.lit(1)).alias("lines"),
-                 money_double(F.sum("amount")).alias("amount"),
-                 F.min_by("Country", "index").alias("first_country"))
+                 F.count("ckey").alias("customers"),
+                 F.sum("n").alias("lines"),
+                 money_double(F.sum("s")).alias("amount"),
+                 F.min_by("c", "i").alias("first_country"))
             .withColumn("kind", invoice_kind("InvoiceNo")))
 
 
