@@ -268,3 +268,28 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
     got = {r.day.isoformat(): (r.revenue, r.lines) for r in spark.read.parquet(sink).collect()}
     # the 100.0 line for Jan 1 arrives after Jan 1 was closed and emitted, and is dropped
     assert got == {"2026-01-01": (4.0, 2), "2026-01-05": (2.0, 1)}
+
+
+def test_classification_is_one_projection(spark, data_root):
+    reviews = spark.read.parquet(f"{data_root}/sf0.001/movie_reviews.parquet")
+    plan = classify_reviews(reviews)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan
+    assert "review_rating" not in plan and "id_review" not in plan
+
+
+def test_streaming_behavior_equals_batch(spark, scratch, data_root):
+    from basketry.streaming import behavior as stream_behavior
+
+    p = spark.read.parquet(f"{data_root}/sf0.001/purchase_lines.parquet")
+    r = spark.read.parquet(f"{data_root}/sf0.001/movie_reviews.parquet")
+    pf, rf = os.path.join(scratch, "p"), os.path.join(scratch, "r")
+    files.write_csv(files.as_text(p).repartition(3), pf)
+    files.write_csv(files.as_text(r).repartition(3), rf)
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    for _ in range(2):
+        q = stream_behavior.start_behavior_stream(spark, pf, rf, table, ckpt, files_per_batch=1)
+        q.processAllAvailable()
+        q.stop()
+    got = stream_behavior.current_behavior(spark, table).drop("insert_date")
+    expected = customer_behavior(p, classify_reviews(r), resolve_run_ts("2026-01-01")).drop("insert_date")
+    assert_same_rows(got, expected.collect())
