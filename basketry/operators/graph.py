@@ -81,14 +81,20 @@ def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float
     nodes = _checkpoint(edges.groupBy("StockCode").agg(F.sum(F.col("k") - 1).alias("W")), 0)
     edges = _checkpoint(edges.where(F.col("k") > 1).select("InvoiceNo", "StockCode"), 0)
     counts = nodes.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum((F.col("W") == 0).cast("long")).alias("nd")).first()
-    n, nd = counts["n"], counts["nd"] or 0
+                       F.sum((F.col("W") == 0).cast("long")).alias("nd"),
+                       F.sum("W").alias("total_w")).first()
+    n, nd, total_w = counts["n"], counts["nd"] or 0, counts["total_w"] or 0
     if n == 0:
         return nodes.select("StockCode", F.lit(0.0).alias("rank"))
     dangling = nd * (1 - damping) / n / (1 - damping * nd / n)
     base = (1 - damping) / n + damping * dangling / n
+    # start connected codes from the degree-proportional distribution (the
+    # exact answer without teleport on an undirected graph), which is much
+    # closer to the fixed point than the uniform one
+    connected_mass = 1.0 - nd * base
+    start = (F.lit(connected_mass) * F.col("W") / F.lit(float(total_w))) if total_w else F.lit(0.0)
     ranks = nodes.select("StockCode", "W",
-                         F.when(F.col("W") == 0, F.lit(base)).otherwise(F.lit(1.0 / n)).alias("rank"))
+                         F.when(F.col("W") == 0, F.lit(base)).otherwise(start).alias("rank"))
     shared_root(nodes.sparkSession)
     ranks = ranks.checkpoint(eager=True)
     previous = ranks
