@@ -5,7 +5,8 @@ code pairs of every invoice would grow with the square of the basket size,
 so every algorithm here works on the bipartite graph of (invoice, code)
 memberships instead, whose size is the number of distinct lines:
 
-* connected components: minimum-label propagation code -> invoice -> code;
+* connected components: every code is linked to the smallest code of its
+  invoice;
 * PageRank: a code's weighted in-flow ``sum_u rank(u) w(u,v) / W(u)``
   equals ``sum over invoices i containing v of (S_i - rank(v) / W(v))`` with
   ``S_i = sum_{u in i} rank(u) / W(u)``, because ``w(u,v)`` counts the
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import invoice_kind
+from basketry.operators.components import connected_components
 from basketry.sources.workspace import shared_root
 
 CHECKPOINT_EVERY = 4
@@ -41,24 +43,20 @@ def _checkpoint(df: DataFrame, step: int) -> DataFrame:
     return df
 
 
-def stock_code_components(purchases: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Each code's component (its smallest code, byte order) and size."""
+def stock_code_components(purchases: DataFrame) -> DataFrame:
+    """Each code's component (its smallest code, byte order) and size.
+
+    Every code of an invoice is linked to the invoice's smallest code, which
+    connects the basket with one edge a code.
+    """
     edges = memberships(purchases)
-    edges = _checkpoint(edges, 0)
-    labels = edges.select("StockCode").distinct().withColumn("label", F.col("StockCode"))
-    for step in range(1, max_rounds + 1):
-        inv = (edges.join(labels, "StockCode").groupBy("InvoiceNo")
-               .agg(F.min("label").alias("label")))
-        new = (edges.join(inv, "InvoiceNo").groupBy("StockCode")
-               .agg(F.min("label").alias("label")))
-        new = _checkpoint(new, step)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "StockCode")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("StockCode", F.col("label").alias("component"), "size")
+    hub = edges.groupBy("InvoiceNo").agg(F.min("StockCode").alias("hub"))
+    found = connected_components(edges.join(hub, "InvoiceNo"), "StockCode", "hub")
+    labels = (edges.select("StockCode").distinct()
+              .join(found, F.col("StockCode") == F.col("node"), "left")
+              .select("StockCode", F.coalesce("component", "StockCode").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("StockCode", "component", "size")
 
 
 def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float = 1e-10,

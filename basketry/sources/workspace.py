@@ -1,40 +1,34 @@
 """Shared scratch space for jobs that write intermediate folders.
 
-Jobs write their intermediate and round-trip outputs under the folder the
-cluster names in ``spark.checkpoint.dir`` (a shared filesystem on a cluster).
-Only when that setting is absent and Spark runs in local mode does this
-module pick a local folder itself, and it then registers it as the
-checkpoint directory so later calls agree.
+Jobs write their intermediate and round-trip outputs under the session's
+checkpoint folder: the one set with ``setCheckpointDir`` or named in
+``spark.checkpoint.dir``, a shared filesystem on a cluster.  Only when neither
+is set and Spark runs in local mode does this module choose a folder itself.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (see module docstring)."""
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if root:
         return root
-    app = spark.sparkContext.applicationId
-    if app in _LOCAL_FALLBACK:
-        return _LOCAL_FALLBACK[app]
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="basketry-")
-    spark.sparkContext.setCheckpointDir(root)
-    _LOCAL_FALLBACK[app] = root
-    return root
+    root = context.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="basketry-")
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared root (not yet created)."""
-    return os.path.join(shared_root(spark), f"basketry-{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_root(spark).rstrip('/')}/basketry-{purpose}-{uuid.uuid4().hex[:12]}"
