@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, language_id, mixing, token_store
+from basketry.llm import decontamination, language_id, line_dedup, mixing, personal_data, token_store
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -88,3 +88,19 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """A training set of as many tokens as the documents hold, mixed to the
     target weights; scarce sources are read up to four times."""
     return mixture(documents(spark, root), share=1.0, epochs=4, narrow=True)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how many of each kind, a checksum of
+    their places, and the places of all spans with those of revealing words."""
+    found = personal_data.find_personal_data(documents(spark, root))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.described(F.col("spans")), 256).alias("base_sha256"),
+                        personal_data.described(F.concat("spans", "terms")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without runs of lines that an earlier place has already."""
+    return line_dedup.dedup_lines(documents(spark, root))

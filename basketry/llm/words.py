@@ -22,8 +22,9 @@ _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-# one odd 64-bit number for each byte value
-_BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64)[_LOWER] * np.uint64(2) + np.uint64(1)
+#: An odd 64-bit number for each byte value; and the same with capitals as small letters.
+BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SMALL_LETTER_VALUES = BYTE_VALUES[_LOWER]
 
 #: Bytes of words that are split at white space alone.
 NOT_SPACE = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -80,6 +81,13 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str,
             first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to before each end."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 @dataclass
 class Words:
     """Words in reading order: where their bytes start and end, their hashes,
@@ -103,9 +111,7 @@ def words(texts: pa.Array, letters: np.ndarray) -> Words:
     if len(inside) and inside[0]:
         edges = np.concatenate([[0], edges])
     starts, ends = edges[0::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
+    hashes = span_hashes(data, starts, ends, SMALL_LETTER_VALUES)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
