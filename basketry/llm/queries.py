@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, language_id, line_dedup, mixing, personal_data, token_store
+from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, mixing, personal_data, token_store
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -104,3 +104,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without runs of lines that an earlier place has already."""
     return line_dedup.dedup_lines(documents(spark, root))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, at nine tenths of common
+    three-word runs."""
+    found = jaccard_join.near_copies(documents(spark, root))
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
