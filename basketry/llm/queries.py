@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, mixing, personal_data, token_store
+from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, mixing, personal_data, token_store, vector_search
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -111,3 +111,11 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     three-word runs."""
     found = jaccard_join.near_copies(documents(spark, root))
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    rows = read_table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    found = vector_search.top_k(rows, rows.where(F.col("id") % 20 == 0))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

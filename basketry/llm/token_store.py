@@ -24,30 +24,35 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.words import mix
+from basketry.llm.words import BYTE_VALUES, chunks, mix, span_hashes, utf8
 
 KEYS_PER_BUCKET = 200_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 2_000_000
 READ_BYTES = 8 << 20
 
 _ENTRY = np.dtype([("print", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("n", "<u8")])
-_AT_WHITE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_DOUBLE_SPACE = re.compile(r"\s\s")
+_ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: First bytes of characters among which there is white space.
+_WIDE_SPACE_BEGINS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: Pieces that may follow one another in one text and still be pieces.
+_JOINABLE = re.compile(rb" [!-\x7E\xC3-\xDF](?:.*[!-\x7E])?", re.DOTALL)
 _encoders: dict = {}
 
 
 class _Encoder:
-    """Token ids of texts as bytes.
+    """Token ids of whole texts.
 
     A space between two visible characters always begins a new piece of text
     for a byte-level tokenizer, so texts are cut there and each distinct piece
-    is tokenized once.
+    is tokenized once.  New pieces are tokenized many at a time; as every token
+    stands for a fixed number of bytes, the ids fall back to their pieces.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,23 +61,59 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        for text in texts:
-            pieces = _AT_WHITE_SPACE.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
-            cut.append([pieces[0], *map(" ".__add__, pieces[1:])])
-        new = list(set().union(*cut).difference(self.known))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
-            new = list(set().union(*cut))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for piece, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(ids.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # a character stands for a byte
+            self.token_bytes[number] = len(token)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, self.dtype)
+
+    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+        joins = np.array([_JOINABLE.fullmatch(x) is not None for x in pieces])
+        order, joinable = np.argsort(~joins, kind="stable").tolist(), int(joins.sum())
+        texts = [b"".join(pieces[i] for i in order[at:min(at + 200, joinable)]) for at in range(0, joinable, 200)]
+        texts += [pieces[i] for i in order[joinable:]]
+        found = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, self.dtype) for x in found])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(pieces[i]) for i in order])) + 1
+        self.known.update(zip((hashes[i] for i in order), range(len(self.starts) - 1, len(self.starts) - 1 + len(order))))
+        self.starts = np.concatenate([self.starts, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each followed by ``end_id``,
+        and the number of ids of each text."""
+        data, offsets = utf8(texts)
+        around = np.concatenate([np.full(3, 10, np.uint8), data, [np.uint8(10)]])
+        blank = _ASCII_SPACE[around]
+        at = np.flatnonzero(data == 32)
+        # no cut beside white space, ASCII or not; leaving out a cut is always right
+        at = at[~(blank[at + 2] | blank[at + 4] | _WIDE_SPACE_BEGINS[around[at + 4]]
+                  | (around[at + 1] == 0xC2) | _WIDE_SPACE_BEGINS[around[at]])]
+        starts = np.sort(np.concatenate([at, offsets[:-1]]))
+        ends = np.concatenate([starts[1:], offsets[-1:]])
+        ends[np.searchsorted(starts, offsets[1:]) - 1] -= 1
+        starts, ends = starts[ends > starts], ends[ends > starts]
+        codes, hashes = pd.factorize(span_hashes(data, starts, ends, BYTE_VALUES))
+        if len(self.known) + len(hashes) > CACHED_PIECES:
+            self.forget()
+        hashes = hashes.tolist()
+        new = [i for i, h in enumerate(hashes) if h not in self.known]
+        if new:
+            one = np.zeros(len(hashes), np.int64)
+            one[codes] = np.arange(len(codes))
+            whole = data.tobytes()
+            self._learn([hashes[i] for i in new], [whole[starts[i]:ends[i]] for i in one[new]])
+        slots = np.array([self.known[h] for h in hashes], np.int64)[codes] if hashes else codes
+        first, n = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        total = np.concatenate([[0], np.cumsum(n)])
+        piece_ends = np.searchsorted(starts, offsets)
+        ids = self.ids[np.repeat(first - total[:-1], n) + np.arange(total[-1])]
+        return np.insert(ids, total[piece_ends[1:]], end_id), np.diff(total[piece_ends]) + 1
 
 
 def _encoder(tokenizer_file: str) -> _Encoder:
@@ -90,30 +131,26 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out, at = _encoder(tokenizer_file), None, 0
-        end = np.array([end_id], encoder.dtype).tobytes()
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         last, copy = object(), 0
-        for batch in batches:
-            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                if out is None:
-                    system, path = _filesystem(folder)
-                    system.create_dir(path, recursive=True)
-                    out = system.open_output_stream(f"{path}/{name}")
-                keys = rows["key"].to_pylist()
-                copies, starts, counts = [], [], []
-                for key, ids in zip(keys, encoder.encode([t or "" for t in rows["text"].to_pylist()])):
-                    copy = copy + 1 if key == last else 0
-                    last = key
-                    out.write(ids + end)
-                    copies.append(copy)
-                    starts.append(at)
-                    counts.append(len(ids) // encoder.dtype.itemsize + 1)
-                    at += counts[-1]
-                yield pa.record_batch([rows["key"], pa.array(copies, pa.int32()),
-                                       pa.array([shard] * len(keys), pa.int32()),
-                                       pa.array([name] * len(keys)), pa.array(starts, pa.int64()),
-                                       pa.array(counts, pa.int64())],
-                                      ["key", "copy", "shard", "file", "start", "n"])
+        for rows in chunks(batches, "text"):
+            if out is None:
+                system, path = _filesystem(folder)
+                system.create_dir(path, recursive=True)
+                out = system.open_output_stream(f"{path}/{name}")
+            ids, counts = encoder.encode(rows["text"], end_id)
+            out.write(ids.tobytes())
+            copies = []
+            for key in rows["key"].to_pylist():
+                copy = copy + 1 if key == last else 0
+                last = key
+                copies.append(copy)
+            starts = at + np.cumsum(counts) - counts
+            at += len(ids)
+            yield pa.record_batch([rows["key"], pa.array(copies, pa.int32()),
+                                   pa.array(np.full(len(copies), shard, np.int32)), pa.array([name] * len(copies)),
+                                   pa.array(starts), pa.array(counts)],
+                                  ["key", "copy", "shard", "file", "start", "n"])
         if out is not None:
             out.close()
 
