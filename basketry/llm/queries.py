@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, mixing, personal_data, token_store, vector_search
+from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, markov_model, mixing, personal_data, token_store, vector_search
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -119,3 +119,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     found = vector_search.top_k(rows, rows.where(F.col("id") % 20 == 0))
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is, by a model of those that aren't held out."""
+    docs = documents(spark, root).select("doc_id", "text", held_out("doc_id", 7).alias("held_out"))
+    return markov_model.score_texts(docs, "held_out")
