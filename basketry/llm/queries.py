@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, markov_model, mixing, personal_data, token_store, vector_search
+from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, markov_model, mixing, personal_data, repeated_text, token_store, vector_search
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -72,22 +72,28 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"), "longest")
 
 
-def mixture(docs: DataFrame, share: float, epochs: int, narrow: bool) -> DataFrame:
-    """The mixture of documents by text length, language and source: whole rows,
-    or ids and sizes only."""
-    length = F.when(F.col("tokens") >= LONG_TEXT_WORDS, "long").otherwise("short").alias("length")
+def text_sizes(docs: DataFrame) -> DataFrame:
+    """Id, place in the mixture's tree and number of words of every document."""
     folder = new_work_dir(docs.sparkSession, "sizes")
+    length = F.when(F.col("tokens") >= LONG_TEXT_WORDS, "long").otherwise("short").alias("length")
     (docs.select("doc_id", "lang", "source", mixing.word_count("text").alias("tokens"))
      .select("*", length).write.parquet(folder))
-    sizes = docs.sparkSession.read.parquet(folder)
-    rows = sizes if narrow else docs.withColumn("tokens", mixing.word_count("text")).select("*", length)
-    return mixing.mix_sources(rows, sizes, MIXTURE_LEVELS, MIXTURE_WEIGHTS, share, epochs)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def mixture(docs: DataFrame, share: float, epochs: int) -> DataFrame:
+    """The documents that the mixture by text length, language and source takes."""
+    length = F.when(mixing.word_count("text") >= LONG_TEXT_WORDS, "long").otherwise("short").alias("length")
+    rows = docs.select("doc_id", "lang", "source", length, F.struct("*").alias("doc"))
+    taken = mixing.mix_sources(rows, text_sizes(docs), MIXTURE_LEVELS, MIXTURE_WEIGHTS, share, epochs)
+    return taken.select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """A training set of as many tokens as the documents hold, mixed to the
     target weights; scarce sources are read up to four times."""
-    return mixture(documents(spark, root), share=1.0, epochs=4, narrow=True)
+    sizes = text_sizes(documents(spark, root))
+    return mixing.mix_sources(sizes, sizes, MIXTURE_LEVELS, MIXTURE_WEIGHTS, share=1.0, epochs=4)
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +131,8 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is, by a model of those that aren't held out."""
     docs = documents(spark, root).select("doc_id", "text", held_out("doc_id", 7).alias("held_out"))
     return markov_model.score_texts(docs, "held_out")
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document also stands elsewhere, and a checksum of the rest."""
+    return repeated_text.remove_repeats(documents(spark, root)).drop("kept")

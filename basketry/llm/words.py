@@ -88,6 +88,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
 
 
+def string_hashes(data: np.ndarray, size: int | np.ndarray, values: np.ndarray,
+                  starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Hashes, not mixed yet, of the strings of ``size`` bytes at all places, or
+    at ``starts``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers(_BASE, len(data)), out=sums[1:])
+    if isinstance(starts, slice):
+        return (sums[size:] - sums[:-size]) * powers(_BASE_INVERSE, max(0, len(sums) - size))
+    return (sums[starts + size] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts]
+
+
 @dataclass
 class Words:
     """Words in reading order: where their bytes start and end, their hashes,
