@@ -39,7 +39,7 @@ from basketry.sources.workspace import new_work_dir
 
 LENGTH = 200
 ANCHOR = 64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Stretches that one mark may bring into a shard.
 MOST_STRETCHES = 5_000
 MARKS_A_GROUP = 1_000_000
