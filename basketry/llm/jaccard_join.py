@@ -35,7 +35,7 @@ SLOTS_A_ROW = 1 << 14
 CLASSES = 16
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
-FIRST_HUBS = 4
+FIRST_HUBS = 16
 NGRAMS_A_GROUP = 6_000_000
 
 
@@ -142,37 +142,47 @@ def _verify(percent: int):
 
 
 def _may_link(percent: int) -> Column:
-    """Size, place and class bounds on the overlap of hub and other."""
-    total = F.col("n") + F.col("hub_n")
-    needed = F.lit(percent) * total
+    """Bounds on the overlap of two sets by their sizes and by the places of a
+    shared n-gram in both."""
     rest = F.least(F.col("n") - F.col("at"), F.col("hub_n") - F.col("hub_at"))
-    apart = F.aggregate(F.zip_with("classes", "hub_classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     return ((100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
-            & ((100 + percent) * (F.least("at", "hub_at") + rest) >= needed)
-            & ((100 + percent) * (total - apart) >= 2 * needed))
+            & ((100 + percent) * (F.least("at", "hub_at") + rest) >= percent * (F.col("n") + F.col("hub_n"))))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that reach the similarity.  Each set is sent to few groups:
-    those of the smallest hub of its pairs, and large ones are split."""
+def _alike_by_class(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose n-grams fall into the classes nearly alike."""
+    for end in ("a", "b"):
+        own = classes.select(F.col("print").alias(end), F.col("classes").alias(f"classes_{end}"))
+        pairs = pairs.join(own, end)
+    apart = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    return pairs.where((100 + percent) * (F.col("weight") - apart) >= 2 * percent * F.col("weight")).select("a", "b", "weight")
+
+
+def _write_sets(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
+    """The whole sets with the given fingerprints, and a few others."""
     spark = docs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("print"), "weight")
-    folder = new_work_dir(spark, "marks")
+    marks, folder, per_row = new_work_dir(spark, "marks"), new_work_dir(spark, "sets"), 32768
     slot = F.col("print").bitwiseAND(F.lit(MARKS - 1))
-    bits = ends.select(slot.alias("slot")).distinct()
-    per_row = 32768
     # every row must be there, so that rows follow one another without gaps
     every = spark.range(MARKS // per_row).select(F.col("id").cast("int").alias("row"), F.lit(None).cast("long").alias("slot"))
-    (bits.select(F.floor(F.col("slot") / per_row).cast("int").alias("row"), (F.col("slot") % per_row).alias("slot"))
-     .unionByName(every).groupBy("row").agg(F.bitmap_construct_agg("slot").alias("bits")).write.parquet(folder))
-    sets = docs.mapInArrow(_marked_sets(folder, size), "print long, ngrams binary").dropDuplicates(["print"])
+    (prints.select(slot.alias("slot")).distinct()
+     .select(F.floor(F.col("slot") / per_row).cast("int").alias("row"), (F.col("slot") % per_row).alias("slot"))
+     .unionByName(every).groupBy("row").agg(F.bitmap_construct_agg("slot").alias("bits")).write.parquet(marks))
+    docs.mapInArrow(_marked_sets(marks, size), "print long, ngrams binary").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that reach the similarity.  Each set is sent to few groups:
+    those of the smallest hub of its pairs, and large ones are split."""
     groups = 1 + (pairs.agg(F.sum("weight")).first()[0] or 0) // NGRAMS_A_GROUP
     home = pairs.groupBy(F.col("b").alias("own")).agg(F.min("a").alias("home"))
     sizes = home.groupBy("home").agg((1 + F.floor(F.count(F.lit(1)) / 2000)).alias("parts"))
     placed = (pairs.join(home, F.col("b") == F.col("own")).join(sizes, "home")
               .withColumn("group", F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("b"), "parts")), F.lit(groups)))
               .select("group", "a", "b"))
-    needed = placed.select(F.col("group").alias("to"), F.explode(F.array("a", "b")).alias("print")).distinct().join(sets, "print")
+    needed = (placed.select(F.col("group").alias("to"), F.explode(F.array("a", "b")).alias("print")).distinct()
+              .join(sets.dropDuplicates(["print"]), "print"))
     return placed.groupBy("group").cogroup(needed.groupBy("to")).applyInArrow(_verify(percent), "a long, b long")
 
 
@@ -197,32 +207,36 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
                     f"key {kind}, n long, print long, prefix array<long>, classes array<int>").write.parquet(prefixes)
     found = spark.read.parquet(prefixes)
 
-    members = (found.where("n > 0").dropDuplicates(["print"])
-               .select("print", "n", "classes", F.posexplode("prefix").alias("at", "ngram")))
+    once = found.where("n > 0").dropDuplicates(["print"])
+    members = once.select("print", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "ngram"))
     same = Window.partitionBy("ngram")
     members = (members.withColumn("sharing", F.count(F.lit(1)).over(same)).where("sharing > 1")
                .withColumn("rank", F.row_number().over(same.orderBy("print")))
-               .withColumn("component", F.col("print")).drop("sharing").checkpoint())
-    links, done, hubs = None, 0, FIRST_HUBS
+               .withColumn("component", F.col("print")).checkpoint())
+    classes = found.where("n > 0").select("print", "classes").dropDuplicates(["print"])
+    links, sets, done, hubs = None, None, 0, FIRST_HUBS
     while not members.isEmpty():
         hub = members.where(F.col("rank").between(done + 1, hubs)).select(
-            "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "classes", "at", "rank", "component")])
+            "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "at", "rank", "component")])
         pairs = (members.join(hub, "ngram")
                  .where((F.col("rank") > F.col("hub_rank")) & (F.col("component") != F.col("hub_component")))
                  .where(_may_link(percent))
                  .groupBy(F.col("hub_print").alias("a"), F.col("print").alias("b"))
-                 .agg(F.max(F.col("n") + F.col("hub_n")).alias("weight")).checkpoint())
-        new = _verified(pairs, docs.select("text"), size, percent)
+                 .agg(F.max(F.col("n") + F.col("hub_n")).alias("weight")))
+        pairs = _alike_by_class(pairs, classes, percent).checkpoint()
+        if sets is None:
+            later = members.where(F.col("sharing") > hubs + 1).select("print")
+            sets = _write_sets(docs.select("text"), later.unionByName(pairs.select(F.explode(F.array("a", "b")).alias("print"))), size)
+        new = _verified(pairs, sets, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         components = connected_components(links, "a", "b")
         # what is open: n-grams with more sets than hubs so far, in more than one component
-        members = (members.drop("component").join(components, F.col("print") == F.col("node"), "left")
+        members = (members.drop("component").where(F.col("sharing") > hubs + 1)
+                   .join(components, F.col("print") == F.col("node"), "left")
                    .withColumn("component", F.coalesce("component", "print")).drop("node")
                    .withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same))
-                   .withColumn("last", F.max("rank").over(same))
-                   .where((F.col("last") > hubs + 1) & (F.col("low") != F.col("high")))
-                   .drop("low", "high", "last").checkpoint())
-        done, hubs = hubs, 4 * hubs
+                   .where(F.col("low") != F.col("high")).drop("low", "high").checkpoint())
+        done, hubs = hubs, 8 * hubs
     if links is None:
         found = found.withColumn("set", F.col("print"))
     else:
