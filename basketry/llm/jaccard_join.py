@@ -35,8 +35,10 @@ SLOTS_A_ROW = 1 << 14
 CLASSES = 16
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
-FIRST_HUBS = 16
+FIRST_HUBS = 4
 NGRAMS_A_GROUP = 6_000_000
+#: Up to this number of pairs, all tasks get the list of the sets that are needed.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,17 +175,22 @@ def _write_sets(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the similarity.  Each set is sent to few groups:
-    those of the smallest hub of its pairs, and large ones are split."""
-    groups = 1 + (pairs.agg(F.sum("weight")).first()[0] or 0) // NGRAMS_A_GROUP
-    home = pairs.groupBy(F.col("b").alias("own")).agg(F.min("a").alias("home"))
-    sizes = home.groupBy("home").agg((1 + F.floor(F.count(F.lit(1)) / 2000)).alias("parts"))
-    placed = (pairs.join(home, F.col("b") == F.col("own")).join(sizes, "home")
+    """The pairs that reach the similarity.  Pairs that hang together are verified
+    in one group, so that a set is sent once; large groups are split."""
+    size = pairs.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    groups = 1 + (size[0] or 0) // NGRAMS_A_GROUP
+    # b is the larger end, so it always has a smaller node in its component
+    home = pairs.join(connected_components(pairs, "a", "b"), F.col("b") == F.col("node"))
+    parts = home.groupBy(F.col("component").alias("home")).agg(
+        (1 + F.floor(F.sum("weight") / NGRAMS_A_GROUP)).alias("parts"))
+    placed = (home.join(parts, F.col("component") == F.col("home"))
               .withColumn("group", F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("b"), "parts")), F.lit(groups)))
               .select("group", "a", "b"))
-    needed = (placed.select(F.col("group").alias("to"), F.explode(F.array("a", "b")).alias("print")).distinct()
-              .join(sets.dropDuplicates(["print"]), "print"))
-    return placed.groupBy("group").cogroup(needed.groupBy("to")).applyInArrow(_verify(percent), "a long, b long")
+    needed = placed.select(F.col("group").alias("to"), F.explode(F.array("a", "b")).alias("print")).distinct()
+    if size[1] <= BROADCAST_PAIRS:
+        needed = F.broadcast(needed)
+    return (placed.groupBy("group").cogroup(sets.join(needed, "print").groupBy("to"))
+            .applyInArrow(_verify(percent), "a long, b long"))
 
 
 def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "doc_id",
