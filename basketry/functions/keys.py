@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketry.functions.text import WHITESPACE_CLASS
-
 
 def trim_whitespace(c: Column) -> Column:
     """Remove leading and trailing ASCII white space (not only blanks)."""
-    return F.regexp_replace(c, "\\A" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+\\z", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_customer_key(raw: Column | str) -> Column:
     """Raw customer id text to an int key, or null when unreadable."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    number = trim_whitespace(c.cast("string")).try_cast("decimal(38,9)")
+    # a decimal keeps nine places and would round the rest up
+    plain = F.regexp_replace(trim_whitespace(c.cast("string")), r"\A([+-]?[0-9]*\.[0-9]{9})[0-9]+\z", "$1")
+    number = plain.try_cast("decimal(38,9)")
     return number.try_cast("int")

@@ -55,7 +55,7 @@ def _col(c: Column | str) -> Column:
 def tokenize(text: Column | str) -> Column:
     """Lower-case ``text`` and split it into tokens (see module docstring)."""
     lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+\\z", "")
     tokens = F.split(stripped, WHITESPACE_CLASS, -1)
     all_blank = (F.length(lowered) > 0) & (F.length(stripped) == 0)
     return F.when(all_blank, F.array().cast("array<string>")).otherwise(tokens)

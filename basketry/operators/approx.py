@@ -1,6 +1,6 @@
 """Approximate reports: distinct counts, quantiles and heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (theta sketches for distinct counts,
 Greenwald-Khanna summaries for quantiles), which aggregate partially on each
 task and merge in the shuffle, so their memory per group is fixed however
 large the group grows.
@@ -16,17 +16,19 @@ from basketry.operators.purchases import prepare_purchases
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def approx_distinct_customers_monthly(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_monthly(purchases: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct buying customers and stock codes per month.
 
-    ``rsd`` 0.01 keeps the HyperLogLog++ relative standard deviation at 1 %,
-    well inside a 5 % error bound; below ~100 distinct values HLL++ uses its
-    sparse exact representation.
+    Theta sketches of ``2 ** log_entries`` entries are exact up to that many
+    distinct values and have a standard error below 1 % beyond.
     """
+    def distinct(column: str) -> F.Column:
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, log_entries)), F.lit(0)).cast("long")
+
     p = prepare_purchases(purchases)
     return p.groupBy("month").agg(
-        F.approx_count_distinct("ckey", rsd).alias("customers"),
-        F.approx_count_distinct("StockCode", rsd).alias("stock_codes"))
+        distinct("ckey").alias("customers"),
+        distinct("StockCode").alias("stock_codes"))
 
 
 def approx_line_amount_quantiles(purchases: DataFrame, probabilities=QUANTILE_PROBABILITIES,

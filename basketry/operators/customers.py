@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from basketry.functions import money_double
 from basketry.operators import duck
 from basketry.operators.purchases import invoices_with_country, prepare_purchases
-from basketry.operators.ranking import exact_quantiles, ordered_positions, with_previous
+from basketry.operators.ranking import exact_quantiles, ordered_positions, with_previous, with_value_ranks
+from basketry.sources.workspace import shared_root
 
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
 
@@ -60,11 +61,12 @@ def _quintile(ranked: DataFrame, name: str) -> DataFrame:
 def rfm_scores(rfm: DataFrame) -> DataFrame:
     """Quintile scores 1-5; tied customers share a score, recent buyers score
     high on recency."""
+    shared_root(rfm.sparkSession)
     base = rfm.select("CustomerID", (-F.col("recency_days")).alias("neg_recency"),
-                      "frequency", "monetary")
-    r = _quintile(ordered_positions(base, [], "neg_recency"), "r_score")
-    f = _quintile(ordered_positions(base, [], "frequency"), "f_score")
-    m = _quintile(ordered_positions(base, [], "monetary"), "m_score")
+                      "frequency", "monetary").checkpoint()
+    r = _quintile(with_value_ranks(base, [], "neg_recency"), "r_score")
+    f = _quintile(with_value_ranks(base, [], "frequency"), "f_score")
+    m = _quintile(with_value_ranks(base, [], "monetary"), "m_score")
     out = r.join(f, "CustomerID").join(m, "CustomerID")
     return out.select("CustomerID", "r_score", "f_score", "m_score",
                       F.concat_ws("", "r_score", "f_score", "m_score").alias("segment"))
@@ -295,9 +297,13 @@ def median_invoice_value_by_country(purchases: DataFrame) -> DataFrame:
     piv = q.groupBy("Country").agg(
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.9, F.col("value"))).alias("p90"))
-    stats = inv.groupBy("Country").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        money_double(F.avg(F.col("amount").cast("decimal(38,2)"))).alias("mean"))
+    # the mean is rounded once, half-even, from whole cents
+    cents = F.sum((F.col("amount").cast("decimal(20,2)") * 100).cast("long"))
+    stats = inv.groupBy("Country").agg(F.count(F.lit(1)).alias("invoices"), cents.alias("cents"))
+    rest = F.pmod("cents", "invoices")
+    whole = F.expr("(cents - pmod(cents, invoices)) div invoices")
+    up = (2 * rest > F.col("invoices")) | ((2 * rest == F.col("invoices")) & (F.pmod(whole, F.lit(2)) == 1))
+    stats = stats.select("Country", "invoices", ((whole + up.cast("long")) / 100.0).alias("mean"))
     cond = stats["Country"].eqNullSafe(piv["Country"])
     return (stats.join(piv, cond).select(stats["Country"], "invoices", "median", "p90", "mean"))
 

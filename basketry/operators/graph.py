@@ -2,7 +2,7 @@
 
 Two codes are linked when they appear on the same sale invoice.  Listing the
 code pairs of every invoice would grow with the square of the basket size,
-so every algorithm here works on the bipartite graph of (invoice, code)
+so components and ranks work on the bipartite graph of (invoice, code)
 memberships instead, whose size is the number of distinct lines:
 
 * connected components: every code is linked to the smallest code of its
@@ -11,8 +11,7 @@ memberships instead, whose size is the number of distinct lines:
   equals ``sum over invoices i containing v of (S_i - rank(v) / W(v))`` with
   ``S_i = sum_{u in i} rank(u) / W(u)``, because ``w(u,v)`` counts the
   invoices holding both codes;
-* frequent pairs: Spark ML's FP-Growth, which mines conditional pattern
-  trees per item group rather than enumerating pairs.
+* frequent pairs: pairs of frequent codes only, counted.
 
 Iterative loops checkpoint their state to the shared checkpoint folder every
 few rounds, which bounds lineage and survives lost executors.
@@ -20,6 +19,8 @@ few rounds, which bounds lineage and survives lost executors.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from basketry.operators.components import connected_components
 from basketry.sources.workspace import shared_root
 
 CHECKPOINT_EVERY = 4
+#: Codes of a basket that one part of its pairs covers on one side.
+BASKET_PART = 500
 
 
 def memberships(purchases: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def stock_code_components(purchases: DataFrame) -> DataFrame:
 
 
 def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                        max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+                        check_every: int = 5) -> DataFrame:
     """PageRank of the weighted, undirected bought-together graph.
 
     Weight ``w(u,v)``: invoices holding both codes; ``W(u)``: u's total
@@ -96,7 +99,7 @@ def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float
     shared_root(nodes.sparkSession)
     ranks = ranks.checkpoint(eager=True)
     previous = ranks
-    for step in range(1, max_rounds + 1):
+    for step in itertools.count(1):
         # one reference to the previous ranks per iteration keeps the plan linear
         own = ranks.where(F.col("W") > 0).select("StockCode", "W", (F.col("rank") / F.col("W")).alias("own"))
         e = (edges.join(own, "StockCode")
@@ -118,30 +121,30 @@ def stock_code_pagerank(purchases: DataFrame, damping: float = 0.85, tol: float
 
 def frequent_item_pairs(purchases: DataFrame, min_invoices: int = 50) -> DataFrame:
     """Code pairs on at least ``min_invoices`` sale baskets, with support,
-    confidence both ways and lift."""
-    from pyspark.ml.fpm import FPGrowth
+    confidence both ways and lift.
 
+    Codes on fewer baskets can't be in such a pair and go first.  The pairs of a
+    large basket are listed in several parts, which different tasks take.
+    """
     lines = memberships(purchases)
-    baskets = lines.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
-    n = baskets.count()
-    if n == 0:
-        schema = ("code_a string, code_b string, together bigint, support double, "
-                  "confidence_ab double, confidence_ba double, lift double")
-        return purchases.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=min_invoices / n, minConfidence=0.0).fit(baskets)
-    # the mined itemsets are used once (pairs); per-code basket counts come
-    # from a plain aggregation of the memberships
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("code_a"), F.array_max("items").alias("code_b"),
-        F.col("freq").alias("together"))
-    singles = lines.groupBy("StockCode").agg(F.count(F.lit(1)).alias("cnt"))
-    a = singles.select(F.col("StockCode").alias("code_a"), F.col("cnt").alias("na"))
-    b = singles.select(F.col("StockCode").alias("code_b"), F.col("cnt").alias("nb"))
-    j = pairs.join(a, "code_a").join(b, "code_b")
+    shared_root(lines.sparkSession)
+    lines = lines.checkpoint()
+    n = lines.select("InvoiceNo").distinct().count()
+    codes = lines.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_invoices)
+    lines = lines.join(codes.select("StockCode"), "StockCode")
+    parts = lines.groupBy("InvoiceNo").agg((1 + F.floor(F.count(F.lit(1)) / BASKET_PART)).alias("parts"))
+    lines = lines.join(parts, "InvoiceNo")
+    a = lines.select("InvoiceNo", F.col("StockCode").alias("code_a"), F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+    b = lines.select("InvoiceNo", F.col("StockCode").alias("code_b"),
+                     (1 + F.pmod(F.xxhash64("StockCode"), "parts")).alias("part"))
+    pairs = (a.join(b, ["InvoiceNo", "part"]).where(F.col("code_a") < F.col("code_b"))
+             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("together"))
+             .where(F.col("together") >= min_invoices))
+    j = (pairs.join(codes.select(F.col("StockCode").alias("code_a"), F.col("baskets").alias("na")), "code_a")
+         .join(codes.select(F.col("StockCode").alias("code_b"), F.col("baskets").alias("nb")), "code_b"))
+    total = F.lit(max(n, 1))
     return j.select(
-        "code_a", "code_b", "together",
-        (F.col("together") / F.lit(n)).alias("support"),
+        "code_a", "code_b", "together", (F.col("together") / total).alias("support"),
         (F.col("together") / F.col("na")).alias("confidence_ab"),
         (F.col("together") / F.col("nb")).alias("confidence_ba"),
-        ((F.col("together") / F.lit(n)) / ((F.col("na") / F.lit(n)) * (F.col("nb") / F.lit(n))))
-        .alias("lift"))
+        ((F.col("together") / total) / ((F.col("na") / total) * (F.col("nb") / total))).alias("lift"))

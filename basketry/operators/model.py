@@ -34,18 +34,18 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
                     (F.pmod("id_review", F.lit(5)) == 0).alias("held_out"))
 
 
-def train_rating_model(train: DataFrame, vocab_size: int = 1 << 16, min_df: int = 3):
-    """Fit words and word pairs -> binary bag of terms (vocabulary learnt
-    from the training set) -> IDF weights -> logistic regression."""
+def train_rating_model(train: DataFrame, features: int = 1 << 18):
+    """Fit words and word pairs -> binary bag of hashed terms -> IDF weights ->
+    logistic regression.  Hashing keeps every term, and no vocabulary has to fit
+    on the driver."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, CountVectorizer, NGram, SQLTransformer
+    from pyspark.ml.feature import IDF, HashingTF, NGram, SQLTransformer
 
     pipe = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=min_df,
-                        binary=True),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=features, binary=True),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                            regParam=0.05, elasticNetParam=0.0),

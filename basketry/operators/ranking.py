@@ -76,26 +76,53 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .drop("_pid", "_id", "_first_eq", "_first", "_offset"))
 
 
+def _value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """One row per group and distinct non-null value, with ``equal``, ``smaller``
+    and ``group_rows`` as in ``ordered_positions``.
+
+    Rows are counted by value before anything is sorted, so a value that very
+    many rows share is one row in its task.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)
+    counts = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col)
+              .agg(F.count(F.lit(1)).alias("equal"))
+              .repartitionByRange(n, *group_cols, value_col)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("_pid", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (counts.groupBy("_pid", *group_cols).agg(F.sum("equal").alias("_rows"))
+              .select(F.col("_pid").alias("_b_pid"), *[F.col(c).alias("_b_" + c) for c in group_cols],
+                      F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+                      F.sum("_rows").over(Window.partitionBy(*group_cols)).alias("group_rows")))
+    cond = [F.col("_pid") == F.col("_b_pid")] + [F.col(c).eqNullSafe(F.col("_b_" + c)) for c in group_cols]
+    return (counts.withColumn("_before", F.coalesce(F.sum("equal").over(before), F.lit(0))).join(blocks, cond)
+            .select(*group_cols, value_col, "equal", (F.col("_before") + F.col("_offset")).alias("smaller"), "group_rows"))
+
+
+def with_value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Add ``smaller``, ``equal`` and ``group_rows`` to every row with a non-null
+    value; rows with equal values get the same."""
+    keys = [*group_cols, value_col]
+    ranks = _value_ranks(df, group_cols, value_col).withColumnsRenamed({c: "_r_" + c for c in keys})
+    cond = [F.col(c).eqNullSafe(F.col("_r_" + c)) for c in group_cols] + [F.col(value_col) == F.col("_r_" + value_col)]
+    return df.join(ranks, cond).drop(*["_r_" + c for c in keys])
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probabilities: Sequence[float]) -> DataFrame:
     """The value at 1-based position ``ceil(p * n)`` of each group's ascending
     non-null values (the lower median for p = 0.5), for every ``p``.
 
-    Returns ``group_cols + [p, value, n]``; the selection is a join of the
-    ranked rows with one target row per (group, p).
+    Returns ``group_cols + [p, value, n]``.
     """
-    group_cols = list(group_cols)
-    ranked = ordered_positions(df.select(*group_cols, value_col), group_cols, value_col)
-    sizes = ranked.select(*group_cols, "group_rows").distinct()
+    ranks = _value_ranks(df, list(group_cols), value_col)
     # exact decimal product: 0.9 * 10 must give 9, not 9.000000000000002
     k = F.greatest(F.ceil(F.col("p").cast("decimal(12,8)") * F.col("group_rows")), F.lit(1)) - 1
-    targets = (sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])))
-               .withColumn("_k", k.cast("bigint"))
-               .select(*[F.col(c).alias("_t_" + c) for c in group_cols], "p", "_k",
-                       F.col("group_rows").alias("n")))
-    cond = [F.col(c).eqNullSafe(F.col("_t_" + c)) for c in group_cols]
-    picked = ranked.join(targets, cond + [F.col("position") == F.col("_k")], "inner")
-    return picked.select(*group_cols, "p", F.col(value_col).alias("value"), "n")
+    return (ranks.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])))
+            .where((k >= F.col("smaller")) & (k < F.col("smaller") + F.col("equal")))
+            .select(*group_cols, "p", F.col(value_col).alias("value"), F.col("group_rows").alias("n")))
 
 
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_col: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Written for null; the empty string is written as a quoted empty field.
 DEFAULT_NULL = ""
@@ -92,7 +93,9 @@ def infer_csv_types(spark: SparkSession, path: str, null_value: str = DEFAULT_NU
     schema = spark.read.options(**opts).csv(path).schema
     names = {"int": "int", "bigint": "bigint", "double": "double",
              "timestamp": "timestamp", "timestamp_ntz": "timestamp"}
-    rows = [(i + 1, f.name, names.get(f.dataType.simpleString(), "string"))
+    # Spark reads whole numbers beyond bigint as decimals
+    rows = [(i + 1, f.name, "double" if isinstance(f.dataType, DecimalType)
+             else names.get(f.dataType.simpleString(), "string"))
             for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, inferred_type string")
 
