@@ -160,34 +160,36 @@ def _alike_by_class(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
     return pairs.where((100 + percent) * (F.col("weight") - apart) >= 2 * percent * F.col("weight")).select("a", "b", "weight")
 
 
-def _write_sets(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
-    """The whole sets with the given fingerprints, and a few others."""
+def _sets_of(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
+    """The whole sets with the given fingerprints, and a few others, read from the
+    texts again: kept on disk, they would take more room than the texts."""
     spark = docs.sparkSession
-    marks, folder, per_row = new_work_dir(spark, "marks"), new_work_dir(spark, "sets"), 32768
+    marks, per_row = new_work_dir(spark, "marks"), 32768
     slot = F.col("print").bitwiseAND(F.lit(MARKS - 1))
     # every row must be there, so that rows follow one another without gaps
     every = spark.range(MARKS // per_row).select(F.col("id").cast("int").alias("row"), F.lit(None).cast("long").alias("slot"))
     (prints.select(slot.alias("slot")).distinct()
      .select(F.floor(F.col("slot") / per_row).cast("int").alias("row"), (F.col("slot") % per_row).alias("slot"))
      .unionByName(every).groupBy("row").agg(F.bitmap_construct_agg("slot").alias("bits")).write.parquet(marks))
-    docs.mapInArrow(_marked_sets(marks, size), "print long, ngrams binary").write.parquet(folder)
-    return spark.read.parquet(folder)
+    return docs.mapInArrow(_marked_sets(marks, size), "print long, ngrams binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the similarity.  Pairs that hang together are verified
     in one group, so that a set is sent once; large groups are split."""
-    size = pairs.agg(F.sum("weight"), F.count(F.lit(1))).first()
-    groups = 1 + (size[0] or 0) // NGRAMS_A_GROUP
     # b is the larger end, so it always has a smaller node in its component
     home = pairs.join(connected_components(pairs, "a", "b"), F.col("b") == F.col("node"))
-    parts = home.groupBy(F.col("component").alias("home")).agg(
-        (1 + F.floor(F.sum("weight") / NGRAMS_A_GROUP)).alias("parts"))
+    sizes = (home.groupBy("component", "b").agg(F.max("weight").alias("weight"), F.count(F.lit(1)).alias("pairs"))
+             .groupBy(F.col("component").alias("home")).agg((F.sum("weight") / 2).alias("ngrams"), F.sum("pairs").alias("pairs"))
+             .checkpoint())
+    size = sizes.agg(F.sum("ngrams"), F.sum("pairs")).first()
+    groups = 1 + int((size[0] or 0) // NGRAMS_A_GROUP)
+    parts = sizes.select("home", (1 + F.floor(F.col("ngrams") / NGRAMS_A_GROUP)).alias("parts"))
     placed = (home.join(parts, F.col("component") == F.col("home"))
               .withColumn("group", F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("b"), "parts")), F.lit(groups)))
               .select("group", "a", "b"))
     needed = placed.select(F.col("group").alias("to"), F.explode(F.array("a", "b")).alias("print")).distinct()
-    if size[1] <= BROADCAST_PAIRS:
+    if (size[1] or 0) <= BROADCAST_PAIRS:
         needed = F.broadcast(needed)
     return (placed.groupBy("group").cogroup(sets.join(needed, "print").groupBy("to"))
             .applyInArrow(_verify(percent), "a long, b long"))
@@ -221,7 +223,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
                .withColumn("rank", F.row_number().over(same.orderBy("print")))
                .withColumn("component", F.col("print")).checkpoint())
     classes = found.where("n > 0").select("print", "classes").dropDuplicates(["print"])
-    links, sets, done, hubs = None, None, 0, FIRST_HUBS
+    links, done, hubs = None, 0, FIRST_HUBS
     while not members.isEmpty():
         hub = members.where(F.col("rank").between(done + 1, hubs)).select(
             "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "at", "rank", "component")])
@@ -231,9 +233,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
                  .groupBy(F.col("hub_print").alias("a"), F.col("print").alias("b"))
                  .agg(F.max(F.col("n") + F.col("hub_n")).alias("weight")))
         pairs = _alike_by_class(pairs, classes, percent).checkpoint()
-        if sets is None:
-            later = members.where(F.col("sharing") > hubs + 1).select("print")
-            sets = _write_sets(docs.select("text"), later.unionByName(pairs.select(F.explode(F.array("a", "b")).alias("print"))), size)
+        sets = _sets_of(docs.select("text"), pairs.select(F.explode(F.array("a", "b")).alias("print")), size)
         new = _verified(pairs, sets, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         components = connected_components(links, "a", "b")
@@ -243,7 +243,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
                    .withColumn("component", F.coalesce("component", "print")).drop("node")
                    .withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same))
                    .where(F.col("low") != F.col("high")).drop("low", "high").checkpoint())
-        done, hubs = hubs, 8 * hubs
+        done, hubs = hubs, 16 * hubs
     if links is None:
         found = found.withColumn("set", F.col("print"))
     else:
