@@ -7,7 +7,7 @@ import pytest
 
 from basketry.functions import parse_customer_key
 from basketry.functions.text import tokenize
-from basketry.operators import approx, customers, graph, quality, ranking
+from basketry.operators import approx, customers, graph, quality, ranking, runs
 from basketry.sources import archives, files
 
 PURCHASE = ("index long, InvoiceNo string, StockCode string, Description string, Quantity long, "
@@ -98,3 +98,16 @@ def test_each_declared_column_can_fail(spark, column, value, failed):
     assert (accepted.count(), rejected.count()) == ((1, 0) if failed is None else (0, 1))
     assert rejected.columns == [*lines.columns, "failed_columns"]
     assert accepted.columns == [name for name, _, _ in quality.DECLARED_COLUMNS]
+
+
+def test_latest_attempt_and_stamp_of_each_run(spark):
+    # made-up requests; the offset puts the third on the day before
+    rows = [(1, "2026-03-14", 1, DAY, "failed"), (2, "2026-03-14T00:00:00+00:00", 2, DAY, "success"),
+            (3, "2026-03-14T01:00:00+02:00", 1, DAY, "running"), (4, "yesterday", 1, DAY, "failed"), (5, None, 1, DAY, "success")]
+    requests = spark.createDataFrame(
+        rows, "run_id long, logical_date string, attempt int, requested_at timestamp_ntz, state string")
+    stamps = {r["run_id"]: (r["insert_date"], r["valid"]) for r in runs.resolve_run_stamps(requests).collect()}
+    day = datetime.datetime(2026, 3, 14)
+    assert stamps == {1: (day, True), 2: (day, True), 3: (day - datetime.timedelta(hours=1), True), 4: (None, False), 5: (None, True)}
+    latest = {r["insert_date"]: tuple(r)[1:] for r in runs.latest_run_per_date(requests).collect()}
+    assert latest == {day: (2, 2, "success", True), day - datetime.timedelta(hours=1): (1, 3, "running", False)}
