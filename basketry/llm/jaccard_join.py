@@ -175,10 +175,10 @@ def _sets_of(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the similarity.  Pairs that hang together are verified
-    in one group, so that a set is sent once; large groups are split."""
-    # b is the larger end, so it always has a smaller node in its component
-    home = pairs.join(connected_components(pairs, "a", "b"), F.col("b") == F.col("node"))
+    """The pairs that reach the similarity.  All pairs of a larger end are verified in
+    the group of its smallest partner, so that its set is sent once and those of
+    near copies meet; large groups are split."""
+    home = pairs.join(pairs.groupBy("b").agg(F.min("a").alias("component")), "b")
     sizes = (home.groupBy("component", "b").agg(F.max("weight").alias("weight"), F.count(F.lit(1)).alias("pairs"))
              .groupBy(F.col("component").alias("home")).agg((F.sum("weight") / 2).alias("ngrams"), F.sum("pairs").alias("pairs"))
              .checkpoint())
