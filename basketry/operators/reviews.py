@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import clean_tokens, parse_customer_key, review_flag, tokenize
+from basketry.functions import clean_tokens, month_start, parse_customer_key, review_flag, tokenize
 from basketry.functions.text import DEFAULT_KEYWORD, STOP_WORDS
 from basketry.operators import duck
 
@@ -190,3 +190,19 @@ SELECT CustomerID, count(*) AS reviews, avg(chars) AS avg_chars, avg(words) AS a
        CAST(max(chars) AS INTEGER) AS max_chars, CAST(sum(flag) AS BIGINT) AS positive
 FROM r WHERE CustomerID IS NOT NULL GROUP BY CustomerID
 """
+
+
+def review_trends_monthly(reviews: DataFrame, dates: DataFrame) -> DataFrame:
+    """Share of positive reviews by the month in which they were posted; reviews
+    without a known date form the month null."""
+    flagged = reviews.select("id_review", review_flag("review_str").alias("flag"))
+    return (flagged.join(dates.select("id_review", month_start("posted_at").alias("month")), "id_review", "left")
+            .groupBy("month").agg(F.count("flag").alias("review_count"), F.sum("flag").cast("bigint").alias("review_score"),
+                                  F.avg("flag").alias("positive_share")))
+
+
+REVIEW_TRENDS_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', posted_at) AS DATE) AS month, count(f) AS review_count,
+       CAST(sum(f) AS BIGINT) AS review_score, sum(f) / nullif(count(f), 0) AS positive_share
+FROM (SELECT id_review, {duck.FLAG} AS f FROM movie_reviews) LEFT JOIN review_dates USING (id_review) GROUP BY 1
+"""

@@ -20,8 +20,9 @@ from basketry.operators import (
     reviews,
     runs,
     similarity,
+    timeline,
 )
-from basketry.sources.tables import movie_reviews, purchase_lines, run_requests
+from basketry.sources.tables import movie_reviews, purchase_lines, read_table, run_requests
 from basketry.sources.workspace import new_work_dir
 
 # Stamp used by reports that need a fixed run time.
@@ -284,3 +285,36 @@ def keyword_rule_vs_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_code_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     return purchases.stock_code_monthly_share(purchase_lines(spark, root))
+
+
+def review_trends_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_trends_monthly(movie_reviews(spark, root), read_table(spark, root, "review_dates"))
+
+
+def review_purchase_context(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.review_purchase_context(movie_reviews(spark, root), read_table(spark, root, "review_dates"),
+                                            purchase_lines(spark, root))
+
+
+def repeat_purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.repeat_purchase_model(purchase_lines(spark, root))
+
+
+def behavior_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.behavior_by_run(customer_behavior_from_tables(spark, root), run_requests(spark, root))
+
+
+def runs_to_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return runs.runs_to_backfill(run_requests(spark, root))
+
+
+def customer_behavior_original(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The behaviour metric with text keys and floating-point money, written as a
+    Parquet folder and read back."""
+    from basketry.functions import resolve_run_ts
+    from basketry.sources.files import read_parquet, write_parquet
+    target = new_work_dir(spark, "original-behavior")
+    write_parquet(behavior.customer_behavior_text_keys(
+        purchase_lines(spark, root), reviews.classify_reviews(movie_reviews(spark, root)),
+        resolve_run_ts(run_ts), money="double"), target)
+    return read_parquet(spark, target)

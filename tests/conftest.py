@@ -51,7 +51,7 @@ def duck_for(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("purchase_lines", "movie_reviews", "run_requests"):
+    for t in ("purchase_lines", "movie_reviews", "run_requests", "review_dates"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
