@@ -18,6 +18,9 @@ from basketry.sources.workspace import new_work_dir
 LEAST_CERTAINTY = 0.5
 #: Part of all tokens that the mixture keeps; what goes is from sources over their weight.
 MIXTURE_SHARE = 0.9
+#: Near copies share this many hundredths of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and
     one of rows that agree in id and text."""
-    groups = jaccard_join.near_copies(docs)
+    groups = jaccard_join.near_copies(docs, size=COPY_WORDS, percent=COPY_PERCENT)
     return (_without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component"))))
             .dropDuplicates(["doc_id", "text"]))
 
