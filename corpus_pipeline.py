@@ -23,10 +23,16 @@ COPY_WORDS = 5
 COPY_PERCENT = 80
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which only rows with the same id and the same text share.
+    Ids alone can be null or repeated.  Keys sort by id, null ids last."""
+    digest = F.unhex(F.sha2(F.col("text"), 256))
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the ``doc_id`` of ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """Documents whose ``row_key`` isn't among those of ``dropped``."""
+    return docs.join(dropped.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +46,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and
     one of rows that agree in id and text."""
-    groups = jaccard_join.near_copies(docs, size=COPY_WORDS, percent=COPY_PERCENT)
-    return (_without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component"))))
+    docs = _with_row_key(docs)
+    groups = jaccard_join.near_copies(docs, size=COPY_WORDS, percent=COPY_PERCENT, key="row_key")
+    return (_without(docs, groups.where(F.col("row_key") != F.col("component")))
             .dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _with_row_key(docs)
+    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), key="row_key")
     return _without(docs, found.where("n_hit > 0"))
 
 
