@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +54,9 @@ class _Encoder:
     for a byte-level tokenizer, so texts are cut there and each distinct piece
     is tokenized once.  New pieces are tokenized many at a time; as every token
     stands for a fixed number of bytes, the ids fall back to their pieces.
+
+    Added tokens, such as an end marker, may reach over cuts and take white space
+    around them, so texts that hold one are tokenized whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -60,7 +64,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # pieces side by side must not spell an added token that holds a space
+        self.joined = 1 if any(" " in x for x in self.added) else 200
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -75,7 +81,8 @@ class _Encoder:
     def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
         joins = np.array([_JOINABLE.fullmatch(x) is not None for x in pieces])
         order, joinable = np.argsort(~joins, kind="stable").tolist(), int(joins.sum())
-        texts = [b"".join(pieces[i] for i in order[at:min(at + 200, joinable)]) for at in range(0, joinable, 200)]
+        texts = [b"".join(pieces[i] for i in order[at:min(at + self.joined, joinable)])
+                 for at in range(0, joinable, self.joined)]
         texts += [pieces[i] for i in order[joinable:]]
         found = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, self.dtype) for x in found])
@@ -87,6 +94,20 @@ class _Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, each followed by ``end_id``,
         and the number of ids of each text."""
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_pieces(texts, end_id)
+        ids, counts = self._encode_pieces(pc.if_else(pa.array(whole), pa.scalar(None, texts.type), texts), end_id)
+        found = [np.array(self.tokenizer.encode(x.as_py(), add_special_tokens=False).ids, self.dtype)
+                 for x in texts.filter(pa.array(whole))]
+        lengths = np.array([len(x) for x in found])
+        ids = np.insert(ids, np.repeat((np.cumsum(counts) - counts)[whole], lengths), np.concatenate(found))
+        counts[whole] += lengths
+        return ids, counts
+
+    def _encode_pieces(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
         around = np.concatenate([np.full(3, 10, np.uint8), data, [np.uint8(10)]])
         blank = _ASCII_SPACE[around]

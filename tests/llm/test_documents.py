@@ -144,7 +144,6 @@ def test_token_store_round_trip(spark):
     got = {(r["key"], r["copy"]): r for r in token_store.read_documents(spark, folder, asked, tokenizer_file()).collect()}
     assert len(got) == len(texts) + 1
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     both = {got[0, 0]["ids"], got[0, 1]["ids"]}
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
