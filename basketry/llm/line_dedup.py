@@ -1,10 +1,10 @@
-"""Remove runs of lines that were seen before, by winnowing.
+"""Remove runs of lines that were seen before, by windows of lines.
 
 Lines are hashed.  From every line on, the shortest run of consecutive lines
-with at least ``least_words`` words is a window, and the line with the smallest
-hash in it is its fingerprint.  Two places that share a run of that many words
-share a window, and so a fingerprint: no such run is missed, although most lines
-are never stored.  Fingerprints are joined with the first place where the same
+with at least ``least_words`` words is a window.  Two places that share a run of
+that many words share a window, so no such run is missed.  All windows are kept,
+one for each line, and matched as a whole: a single line that many texts share
+doesn't bring these together.  Each is joined with the first place where the same
 window occurs.  From there the match is extended to both sides, as far as lines
 agree, and the later one of the two runs is removed.
 
@@ -20,8 +20,8 @@ from basketry.sources.workspace import new_work_dir
 
 
 def _windows(hashes: Column, ends: Column, least_words: int) -> Column:
-    """For each line with a whole window after it: the line's place, the hash of
-    the window's fingerprint line and that of the window.  ``ends`` counts the
+    """For each line with a whole window after it: the line's place, the smallest
+    hash of the window's lines and the hash of the window.  ``ends`` counts the
     words up to each line's end."""
     def window(end: Column, i: Column) -> Column:
         before = F.when(i > 0, F.element_at(ends, i)).otherwise(F.lit(0))
