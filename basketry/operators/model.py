@@ -37,7 +37,8 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
 def train_rating_model(train: DataFrame, features: int = 1 << 18):
     """Fit words and word pairs -> binary bag of hashed terms -> IDF weights ->
     logistic regression.  Hashing keeps every term, and no vocabulary has to fit
-    on the driver."""
+    on the driver.  Terms keep their own scale, as standardising would let the
+    rarest weigh most."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IDF, HashingTF, NGram, SQLTransformer
@@ -48,7 +49,7 @@ def train_rating_model(train: DataFrame, features: int = 1 << 18):
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=features, binary=True),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=0.05, elasticNetParam=0.0),
+                           regParam=0.05, elasticNetParam=0.0, standardization=False),
     ])
     return pipe.fit(train)
 

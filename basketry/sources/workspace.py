@@ -8,6 +8,7 @@ is set and Spark runs in local mode does this module choose a folder itself.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,5 +31,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path under the shared root (not yet created)."""
-    return f"{shared_root(spark).rstrip('/')}/basketry-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder path under the shared root (not yet created).
+
+    A folder on the local file system, which a shared mount is too, comes as a plain
+    path: embedded databases and Python's file functions don't take ``file:`` addresses.
+    """
+    root = re.sub(r"^file:/+", "/", shared_root(spark)).rstrip("/")
+    return f"{root}/basketry-{purpose}-{uuid.uuid4().hex[:12]}"

@@ -293,3 +293,16 @@ def test_streaming_behavior_equals_batch(spark, scratch, data_root):
     got = stream_behavior.current_behavior(spark, table).drop("insert_date")
     expected = customer_behavior(p, classify_reviews(r), resolve_run_ts("2026-01-01")).drop("insert_date")
     assert_same_rows(got, expected.collect())
+
+
+def test_work_folders_are_plain_paths(spark):
+    """Embedded databases and Python's file functions take no ``file:`` address."""
+    import os
+
+    from basketry.sources.workspace import new_work_dir, shared_root
+
+    assert shared_root(spark).startswith("file:/")
+    folder = new_work_dir(spark, "plain")
+    assert os.path.isabs(folder)
+    spark.range(3).write.parquet(folder)
+    assert os.path.exists(os.path.join(folder, "_SUCCESS"))
