@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, markov_model, mixing, personal_data, repeated_text, token_store, vector_search
+from basketry.llm import decontamination, jaccard_join, language_id, line_dedup, markov_model, mixing, personal_data, repeated_text, sentence_pieces, token_store, vector_search
 from basketry.sources.tables import read_table
 from basketry.sources.workspace import new_work_dir
 
@@ -47,6 +47,14 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     return stored_tokens(documents(spark, root))
 
 
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Sentencepiece ids of every document and the text that they decode to, as checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sentence_pieces.decode_ids(sentence_pieces.encode_texts(documents(spark, root), model), model)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def held_out(key: str, parts: int, held: int = 2) -> F.Column:
     """One of ``parts`` equal parts of the documents, told by the checksum of
     their ids; a null id belongs to none."""
