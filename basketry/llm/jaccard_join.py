@@ -36,7 +36,7 @@ CLASSES = 16
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
 FIRST_HUBS = 4
-NGRAMS_A_GROUP = 6_000_000
+NGRAMS_A_GROUP = 1_500_000
 #: Up to this number of pairs, all tasks get the list of the sets that are needed.
 BROADCAST_PAIRS = 1_000_000
 
@@ -132,13 +132,16 @@ def _marked_sets(marks: str, size: int):
 
 def _verify(percent: int):
     def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        known = {p: np.frombuffer(s, np.uint64) for p, s in zip(sets["print"].to_pylist(), sets["ngrams"].to_pylist())}
-        linked = []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            x, y = sorted((known[a], known[b]), key=len)
+        prints = sets["print"].to_numpy()
+        order = np.argsort(prints)
+        ngrams = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets["ngrams"]]
+        ends = [order[np.searchsorted(prints, pairs[c].to_numpy(), sorter=order)] for c in ("a", "b")]
+        linked = np.zeros(pairs.num_rows, bool)
+        for i, (a, b) in enumerate(zip(*ends)):
+            x, y = sorted((ngrams[a], ngrams[b]), key=len)
             at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            linked.append((100 + percent) * int((y[at] == x).sum()) >= percent * (len(x) + len(y)))
-        return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            linked[i] = (100 + percent) * int((y[at] == x).sum()) >= percent * (len(x) + len(y))
+        return pairs.select(["a", "b"]).filter(pa.array(linked))
 
     return verify
 

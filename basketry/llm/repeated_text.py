@@ -43,7 +43,7 @@ BLOCK_BYTES = 2 << 20
 #: Stretches that one mark may bring into a shard.
 MOST_STRETCHES = 5_000
 MARKS_A_GROUP = 1_000_000
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 # What is known of a stretch: its mark occurs once; it occurs again as a whole; its
 # strings must be compared in a shard, or counted.  The first of several equal
@@ -107,8 +107,8 @@ def _deal_marks(groups: int):
         for batch in batches:
             for row in batch.to_pylist():
                 marks, whole = (np.frombuffer(row[c], np.uint64) for c in ("mark", "whole"))
-                yield from _dealt(groups, row["block"], marks,
-                                  {"mark": marks, "whole": whole, "at": np.arange(len(marks), dtype="<i4")})
+                yield from _dealt(groups, row["block"], marks, {"mark": marks, "whole": whole, "n": np.frombuffer(row["n"], "<i4"),
+                                                                "at": np.arange(len(marks), dtype="<i4")})
 
     return deal
 
@@ -120,7 +120,7 @@ def _by_block(table: pa.Table, width: int) -> tuple[np.ndarray, pa.ChunkedArray]
 def _classifier(most: int):
     def classify(table: pa.Table) -> pa.Table:
         marks, whole = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("mark", "whole"))
-        at = np.frombuffer(b"".join(table["at"].to_pylist()), "<i4")
+        at, n = (np.frombuffer(b"".join(table[c].to_pylist()), "<i4") for c in ("at", "n"))
         stretch, _ = pd.factorize(whole ^ mix(marks))
         times = np.bincount(stretch)
         one = np.zeros(len(times), np.int64)
@@ -132,7 +132,8 @@ def _classifier(most: int):
                          np.where(different > most, COUNTED, COMPARED) + again).astype(np.uint8)
         cuts, blocks = _by_block(table, 4)
         known = [np.flatnonzero(k != ONCE) for k in np.split(kind, cuts)]
-        return pa.table({"block": blocks,
+        open_bytes = np.where(kind >= COMPARED, n.astype(np.int64) + LENGTH - 1, 0)
+        return pa.table({"block": blocks, "open_bytes": pa.array([int(x.sum()) for x in np.split(open_bytes, cuts)], pa.int64()),
                          "at": pa.array([a[i].tobytes() for a, i in zip(np.split(at, cuts), known)], pa.binary()),
                          "kind": pa.array([k[i].tobytes() for k, i in zip(np.split(kind, cuts), known)], pa.binary())})
 
@@ -274,11 +275,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found.repartition("block").write.partitionBy("block").parquet(folder)
 
     groups = 1 + (blocks.agg(F.sum("n_stretches")).first()[0] or 0) // MARKS_A_GROUP
-    write(blocks.select("block", "mark", "whole")
-          .mapInArrow(_deal_marks(groups), "part int, block string, mark binary, whole binary, at binary")
-          .groupBy("part").applyInArrow(_classifier(most_stretches), "block string, at binary, kind binary"), kinds)
-    size = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
-    shards = 1 + size // (8 * SHARD_BYTES)
+    write(blocks.select("block", "mark", "whole", "n")
+          .mapInArrow(_deal_marks(groups), "part int, block string, mark binary, whole binary, n binary, at binary")
+          .groupBy("part").applyInArrow(_classifier(most_stretches), "block string, open_bytes long, at binary, kind binary"), kinds)
+    found = spark.read.schema("open_bytes long").parquet(kinds)
+    shards = 1 + (found.agg(F.sum("open_bytes")).first()[0] or 0) // SHARD_BYTES
     write(blocks.select("block", "data", "first", "n", "mark")
           .mapInArrow(_deal_open(kinds, shards, False), "part int, block string, at binary, n binary, kind binary, text binary")
           .groupBy("part").applyInArrow(_compare, "block string, at binary"), compared)

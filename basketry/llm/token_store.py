@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from basketry.llm.words import BYTE_VALUES, chunks, mix, span_hashes, utf8
 
 KEYS_PER_BUCKET = 200_000
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 1_000_000
 READ_BYTES = 8 << 20
 
 _ENTRY = np.dtype([("print", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("n", "<u8")])
@@ -44,7 +44,6 @@ _ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _WIDE_SPACE_BEGINS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Pieces that may follow one another in one text and still be pieces.
 _JOINABLE = re.compile(rb" [!-\x7E\xC3-\xDF](?:.*[!-\x7E])?", re.DOTALL)
-_encoders: dict = {}
 
 
 class _Encoder:
@@ -137,12 +136,6 @@ class _Encoder:
         return np.insert(ids, total[piece_ends[1:]], end_id), np.diff(total[piece_ends]) + 1
 
 
-def _encoder(tokenizer_file: str) -> _Encoder:
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = _Encoder(tokenizer_file)
-    return _encoders[tokenizer_file]
-
-
 def _filesystem(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
@@ -151,7 +144,8 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
     """Write the texts of a partition to one file; give a row for each."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, at = _encoder(tokenizer_file), None, 0
+        # known pieces take much memory, so they go with the task
+        encoder, out, at = _Encoder(tokenizer_file), None, 0
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         last, copy = object(), 0
         for rows in chunks(batches, "text"):
@@ -174,6 +168,8 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
                                   ["key", "copy", "shard", "file", "start", "n"])
         if out is not None:
             out.close()
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return write
 
@@ -312,5 +308,5 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame, tokenizer_
         _look_up, f"key {kind}, copy int, shard int, start long, n long")
     shards = spark.read.parquet(f"{folder}/shards").select("shard", "file", "before")
     placed = places.join(shards, "shard").repartitionByRange("shard", "start").sortWithinPartitions("shard", "start")
-    return placed.mapInArrow(_reader(f"{folder}/ids", _encoder(tokenizer_file).dtype.itemsize),
+    return placed.mapInArrow(_reader(f"{folder}/ids", _Encoder(tokenizer_file).dtype.itemsize),
                              f"key {kind}, copy int, start long, n_tokens long, ids binary")
