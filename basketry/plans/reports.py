@@ -17,11 +17,13 @@ from basketry.operators import (
     model,
     purchases,
     quality,
+    recommendations,
     reviews,
     runs,
     similarity,
     timeline,
 )
+from basketry.plans import warehouse
 from basketry.sources.tables import movie_reviews, purchase_lines, read_table, run_requests
 from basketry.sources.workspace import new_work_dir
 
@@ -318,3 +320,14 @@ def customer_behavior_original(spark: SparkSession, root: str, run_ts: str = DEF
         purchase_lines(spark, root), reviews.classify_reviews(movie_reviews(spark, root)),
         resolve_run_ts(run_ts), money="double"), target)
     return read_parquet(spark, target)
+
+
+def product_recommendations(spark: SparkSession, root: str, as_of: str = "2026-09-01 00:00:00") -> DataFrame:
+    return recommendations.product_recommendations(purchase_lines(spark, root), as_of)
+
+
+def sales_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse from the purchases and return its sales with their attributes."""
+    folder = new_work_dir(spark, "warehouse")
+    warehouse.load_warehouse(spark, purchase_lines(spark, root), folder)
+    return warehouse.described_sales(spark, folder)

@@ -10,6 +10,10 @@ writes one per task.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -73,8 +77,8 @@ def read_csv_text(spark: SparkSession, path: str, null_value: str = DEFAULT_NULL
 
 def restore_empty(df: DataFrame) -> DataFrame:
     """Turn the quoted-empty marker back into the empty string."""
-    return df.select([F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
-                      for c in df.columns])
+    return df.select([F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if kind == "string"
+                      else F.col(c) for c, kind in df.dtypes])
 
 
 def infer_csv_types(spark: SparkSession, path: str, null_value: str = DEFAULT_NULL) -> DataFrame:
@@ -118,3 +122,39 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a committed Spark write (``_SUCCESS``)."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def data_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """One row for each file in a folder whose name matches: ``path``, ``length``
+    and the folder's partition columns.  No file is opened."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return found.drop("modificationTime", "content")
+
+
+def change_folder(spark: SparkSession, path: str, read: Callable[[str], DataFrame],
+                  write: Callable[[DataFrame, str], None], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the rows of a folder by ``change`` of them, so that a stop at any moment
+    loses and doubles none.
+
+    New rows go to a spare folder beside it first, ``<path>.next``.  Only when they are
+    complete is the folder itself overwritten from there.  A run that finds the folder
+    incomplete but the spare complete follows one that was stopped in between, and
+    brings that to its end first.  Afterwards a note takes the place of the spare rows.
+    """
+    spare = f"{path.rstrip('/')}.next"
+    if not is_complete(spark, path):
+        if not is_complete(spark, spare) or not data_files(spark, spare, "*.txt").isEmpty():
+            raise FileNotFoundError(f"{path} is missing or was not completely written")
+        write(read(spare), path)
+    write(change(read(path)), spare)
+    write(read(spare), path)
+    spark.createDataFrame([("The rows were moved on.",)], "note string").coalesce(1).write.mode("overwrite").text(spare)
