@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.words import NOT_SPACE, chunks, mix, shingle_hashes, words
 from basketry.operators.components import connected_components
-from basketry.sources.workspace import new_work_dir
+from basketry.sources.workspace import free_shuffle_files, new_work_dir
 
 #: Frequencies are counted in this many slots of hashes, whatever the corpus size.
 SLOTS = 1 << 20
@@ -228,6 +228,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
     classes = found.where("n > 0").select("print", "classes").dropDuplicates(["print"])
     links, done, hubs = None, 0, FIRST_HUBS
     while not members.isEmpty():
+        free_shuffle_files(spark)
         hub = members.where(F.col("rank").between(done + 1, hubs)).select(
             "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "at", "rank", "component")])
         pairs = (members.join(hub, "ngram")
@@ -239,6 +240,8 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
         sets = _sets_of(docs.select("text"), pairs.select(F.explode(F.array("a", "b")).alias("print")), size)
         new = _verified(pairs, sets, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
+        del pairs, sets, new, hub
+        free_shuffle_files(spark)
         components = connected_components(links, "a", "b")
         # what is open: n-grams with more sets than hubs so far, in more than one component
         members = (members.drop("component").where(F.col("sharing") > hubs + 1)
