@@ -8,6 +8,7 @@ is set and Spark runs in local mode does this module choose a folder itself.
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -38,3 +39,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = re.sub(r"^file:/+", "/", shared_root(spark)).rstrip("/")
     return f"{root}/basketry-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished rounds.
+
+    Executors keep them until the driver's garbage collector finds that no query refers
+    to them, which on a driver with much free memory may take longer than the job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
