@@ -5,7 +5,7 @@ start.  Two sets with a similarity of at least t must share one of their first
 ``n - ceil(t n) + 1`` n-grams in any common order, so only these prefixes are
 joined; rare n-grams come first, which leaves few chance meetings.  Three bounds
 then rule out pairs without looking at the sets: on their sizes, on the places
-of the shared n-gram, and on how the n-grams of each set fall into 16 classes.
+of the shared n-gram, and on how the n-grams of each set fall into classes.
 What is left is verified once per pair on the whole sets.
 
 An n-gram that many sets share would still give all pairs of them.  Only
@@ -32,7 +32,6 @@ from basketry.sources.workspace import free_shuffle_files, new_work_dir
 #: Frequencies are counted in this many slots of hashes, whatever the corpus size.
 SLOTS = 1 << 20
 SLOTS_A_ROW = 1 << 14
-CLASSES = 16
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
 FIRST_HUBS = 4
@@ -57,6 +56,18 @@ def _fingerprints(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _class_bits(n: np.ndarray) -> np.ndarray:
+    """As many classes as keep chance from making two sets look alike: four n-grams or fewer in each."""
+    return np.maximum(4, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64) - 2)
+
+
+def _class_counts(hashes: np.ndarray, text: np.ndarray, bits: np.ndarray) -> pa.Array:
+    """How many n-grams of each text begin with each combination of its number of bits."""
+    starts = np.concatenate([[0], np.cumsum(1 << bits)])
+    counts = np.bincount(starts[text] + (hashes >> (64 - bits[text]).astype(np.uint64)).astype(np.int64), minlength=starts[-1])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.minimum(counts, 32767).astype(np.int16)))
+
+
 def _read(folder: str, column: str) -> np.ndarray:
     """Binary rows of a small table in order of their number, one after another."""
     system, path = pa.fs.FileSystem.from_uri(folder)
@@ -92,8 +103,7 @@ def _prefixes(frequencies: str, size: int, percent: int):
         for rows in chunks(batches, "text"):
             hashes, text, first = _sets(rows["text"], size)
             n = np.diff(first)
-            classes = np.bincount(text * CLASSES + (hashes >> np.uint64(60)).astype(np.int64),
-                                  minlength=rows.num_rows * CLASSES).astype(np.int32)
+            few, many = _class_counts(hashes, text, np.full(len(n), 4)), _class_counts(hashes, text, _class_bits(n))
             prints = _fingerprints(hashes, first)
             # slots also count other n-grams, so that only large differences say something
             rare = np.log2(counts[(hashes >> np.uint64(44)).astype(np.int64)] + 1).astype(np.int8)
@@ -104,8 +114,7 @@ def _prefixes(frequencies: str, size: int, percent: int):
             yield pa.record_batch(
                 [rows["key"], pa.array(n), pa.array(prints),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[order][inside].view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * CLASSES, pa.int32()), pa.array(classes))],
-                ["key", "n", "print", "prefix", "classes"])
+                 few, many], ["key", "n", "print", "prefix", "few", "many"])
 
     return find
 
@@ -146,21 +155,36 @@ def _verify(percent: int):
     return verify
 
 
+def _near_enough(apart: Column, weight: Column, percent: int) -> Column:
+    """Whether sets with ``weight`` n-grams together can be similar when ``apart`` of them have no partner."""
+    return (100 + percent) * (weight - apart) >= 2 * percent * weight
+
+
 def _may_link(percent: int) -> Column:
-    """Bounds on the overlap of two sets by their sizes and by the places of a
-    shared n-gram in both."""
+    """Bounds on the overlap of two sets by their sizes, by the places of a shared
+    n-gram in both, and by the numbers of their n-grams in a few classes."""
     rest = F.least(F.col("n") - F.col("at"), F.col("hub_n") - F.col("hub_at"))
+    apart = F.aggregate(F.zip_with("few", "hub_few", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
     return ((100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
-            & ((100 + percent) * (F.least("at", "hub_at") + rest) >= percent * (F.col("n") + F.col("hub_n"))))
+            & ((100 + percent) * (F.least("at", "hub_at") + rest) >= percent * (F.col("n") + F.col("hub_n")))
+            & _near_enough(apart, F.col("n") + F.col("hub_n"), percent))
 
 
 def _alike_by_class(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose n-grams fall into the classes nearly alike."""
+    """The pairs whose n-grams fall into many classes nearly alike.  The larger set
+    may have more classes, which are then put together."""
     for end in ("a", "b"):
-        own = classes.select(F.col("print").alias(end), F.col("classes").alias(f"classes_{end}"))
-        pairs = pairs.join(own, end)
-    apart = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return pairs.where((100 + percent) * (F.col("weight") - apart) >= 2 * percent * F.col("weight")).select("a", "b", "weight")
+        pairs = pairs.join(classes.select(F.col("print").alias(end), F.col("many").alias(f"many_{end}")), end)
+    a_first = F.size("many_a") <= F.size("many_b")
+    small, large = (F.when(c, F.col("many_a")).otherwise(F.col("many_b")) for c in (a_first, ~a_first))
+    pairs = pairs.select("a", "b", "weight", small.alias("small"), large.alias("large"))
+    step = (F.size("large") / F.size("small")).cast("int")
+
+    def differs(x: Column, i: Column) -> Column:
+        return F.abs(x - F.aggregate(F.slice("large", i * step + 1, step), F.lit(0), lambda s, y: s + y))
+
+    apart = F.aggregate(F.transform("small", differs), F.lit(0), lambda s, x: s + x)
+    return pairs.where(_near_enough(apart, F.col("weight"), percent)).select("a", "b", "weight")
 
 
 def _sets_of(docs: DataFrame, prints: DataFrame, size: int) -> DataFrame:
@@ -216,21 +240,21 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
     (docs.select("text").mapInArrow(_count_slots(size), "row int, counts binary").repartition(8, "row")
      .mapInArrow(_add_up, "row int, counts binary").write.parquet(frequencies))
     docs.mapInArrow(_prefixes(frequencies, size, percent),
-                    f"key {kind}, n long, print long, prefix array<long>, classes array<int>").write.parquet(prefixes)
+                    f"key {kind}, n long, print long, prefix array<long>, few array<smallint>, many array<smallint>").write.parquet(prefixes)
     found = spark.read.parquet(prefixes)
 
     once = found.where("n > 0").dropDuplicates(["print"])
-    members = once.select("print", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "ngram"))
+    members = once.select("print", F.col("n").cast("int"), "few", F.posexplode("prefix").alias("at", "ngram"))
     same = Window.partitionBy("ngram")
     members = (members.withColumn("sharing", F.count(F.lit(1)).over(same)).where("sharing > 1")
                .withColumn("rank", F.row_number().over(same.orderBy("print")))
                .withColumn("component", F.col("print")).checkpoint())
-    classes = found.where("n > 0").select("print", "classes").dropDuplicates(["print"])
+    classes = found.where("n > 0").select("print", "many").dropDuplicates(["print"])
     links, done, hubs = None, 0, FIRST_HUBS
     while not members.isEmpty():
         free_shuffle_files(spark)
         hub = members.where(F.col("rank").between(done + 1, hubs)).select(
-            "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "at", "rank", "component")])
+            "ngram", *[F.col(c).alias(f"hub_{c}") for c in ("print", "n", "at", "rank", "component", "few")])
         pairs = (members.join(hub, "ngram")
                  .where((F.col("rank") > F.col("hub_rank")) & (F.col("component") != F.col("hub_component")))
                  .where(_may_link(percent))

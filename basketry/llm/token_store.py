@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.words import BYTE_VALUES, chunks, mix, span_hashes, utf8
+from basketry.llm.words import BYTE_VALUES, chunks, mix, release_memory, span_hashes, utf8
 
 KEYS_PER_BUCKET = 200_000
 CACHED_PIECES = 1_000_000
@@ -169,7 +169,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         if out is not None:
             out.close()
         del encoder
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return write
 

@@ -9,6 +9,7 @@ share a hash with a probability of about 2**-60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -65,6 +66,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give free memory back to the system.  Python workers go on to other tasks, and
+    would keep the most that any task has taken."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:  # only glibc has it
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str,
            most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text each; a
@@ -79,6 +89,7 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str,
             last = max(first + 1, int(np.searchsorted(ends, begun + most, "right")))
             yield batch.slice(first, last - first)
             first = last
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
