@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions import money_double
 from basketry.operators import duck
 from basketry.operators.purchases import invoices_with_country, prepare_purchases
-from basketry.operators.ranking import exact_quantiles, ordered_positions, with_previous, with_value_ranks
+from basketry.operators.ranking import carry_forward, exact_quantiles, ordered_positions, with_value_ranks
 from basketry.sources.workspace import shared_root
 
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
@@ -116,15 +116,12 @@ def days_between_invoices(purchases: DataFrame) -> DataFrame:
     """Time since the customer's previous sale invoice, per customer and
     invoice (first invoice omitted).  Invoices are ordered by their earliest
     line time, ties by InvoiceNo."""
-    inv = (_sale_lines_with_key(purchases)
-           .groupBy("ckey", "InvoiceNo").agg(F.min("InvoiceDate").alias("t")))
     # an invoice's time is over all its lines, whatever key they carry
-    t = (prepare_purchases(purchases).where(F.col("kind") == "sale")
-         .groupBy("InvoiceNo").agg(F.min("InvoiceDate").alias("t")))
-    inv = inv.drop("t").join(t, "InvoiceNo")
-    inv = inv.withColumn("_order", F.struct("t", "InvoiceNo"))
-    prev = with_previous(inv, ["ckey"], "_order", ["t"])
-    return (prev.where(F.col("prev_t").isNotNull())
+    inv = (prepare_purchases(purchases).where(F.col("kind") == "sale")
+           .groupBy("InvoiceNo", "ckey").agg(F.min("InvoiceDate").alias("t"))
+           .withColumn("t", F.min("t").over(Window.partitionBy("InvoiceNo"))).where(F.col("ckey").isNotNull())
+           .withColumn("_order", F.struct("t", "InvoiceNo")))
+    return (carry_forward(inv, ["ckey"], "_order", F.col("t"), "prev_t").where(F.col("prev_t").isNotNull())
             .select(F.col("ckey").alias("CustomerID"), "InvoiceNo",
                     _days_between(F.col("prev_t"), F.col("t")).alias("gap_days")))
 
@@ -215,32 +212,20 @@ def cancellation_matching(purchases: DataFrame) -> DataFrame:
     it with the same customer key and StockCode (an as-of join).
 
     Sales and cancellations of one (customer, code) form one stream ordered
-    by (InvoiceDate, sales before cancellations at the same instant, index).
-    With exact positions -- P in the merged stream, Q among cancellations --
-    a cancellation has ``P - Q`` sales before it, and its match is the sale at
-    position ``P - Q - 1`` among sales: an equi-join on (customer, code,
-    position), which hashes evenly however many lines one customer and code
-    share.  No window puts a (customer, code) group in one task.
+    by (InvoiceDate, sales before cancellations at the same instant, index), in
+    which the last sale is carried forward to the cancellations after it.
     """
     p = prepare_purchases(purchases).where(F.col("kind").isin("sale", "cancellation"))
     is_cancel = F.col("kind") == "cancellation"
     keyed = p.where(F.col("ckey").isNotNull()).select(
         "ckey", "StockCode", "index", "InvoiceDate", is_cancel.alias("c"),
-        F.struct("InvoiceDate", is_cancel, "index").alias("_order"))
-    group = ["ckey", "StockCode"]
-    merged = ordered_positions(keyed, group, "_order").select(
-        "index", F.col("position").alias("merged_pos"))
-    cancels = ordered_positions(keyed.where("c"), group, "_order").select(
-        *group, "index", "InvoiceDate", F.col("position").alias("cancel_pos"))
-    sales = ordered_positions(keyed.where(~F.col("c")), group, "_order").select(
-        *[F.col(g).alias("_s_" + g) for g in group], F.col("index").alias("matched_index"),
-        F.col("InvoiceDate").alias("_s_date"), F.col("position").alias("_s_pos"))
-    want = (cancels.join(merged, "index")
-            .withColumn("_want", F.col("merged_pos") - F.col("cancel_pos") - 1))
-    cond = [F.col(g) == F.col("_s_" + g) for g in group] + [F.col("_want") == F.col("_s_pos")]
-    matched = want.join(sales, cond, "left").select(
-        "index", "matched_index",
-        _days_between(F.col("_s_date"), F.col("InvoiceDate")).alias("gap_days"))
+        F.struct("InvoiceDate", is_cancel.alias("c"), "index").alias("_order"))
+    # only what some customer gave back can be matched
+    keyed = keyed.join(keyed.where("c").select("ckey", "StockCode").distinct(), ["ckey", "StockCode"], "left_semi")
+    sale = F.when(~F.col("c"), F.struct("index", "InvoiceDate"))
+    matched = carry_forward(keyed, ["ckey", "StockCode"], "_order", sale, "sale").where("c").select(
+        "index", F.col("sale.index").alias("matched_index"),
+        _days_between(F.col("sale.InvoiceDate"), F.col("InvoiceDate")).alias("gap_days"))
     unkeyed = p.where(is_cancel & F.col("ckey").isNull()).select(
         "index", F.lit(None).cast("bigint").alias("matched_index"),
         F.lit(None).cast("double").alias("gap_days"))
@@ -266,7 +251,7 @@ def price_changes(purchases: DataFrame) -> DataFrame:
          .where((F.col("kind") == "sale") & (F.col("unit_price") > 0))
          .select("index", "StockCode", "InvoiceDate", "unit_price",
                  F.struct("InvoiceDate", "index").alias("_order")))
-    prev = with_previous(p, ["StockCode"], "_order", ["unit_price"])
+    prev = carry_forward(p, ["StockCode"], "_order", F.col("unit_price"), "prev_unit_price")
     # exact difference, then a double division (decimal division would cap the scale)
     ch = ((F.col("unit_price") - F.col("prev_unit_price")).cast("double")
           / F.col("prev_unit_price").cast("double"))

@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.sources.workspace import shared_root
@@ -125,22 +125,28 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .select(*group_cols, "p", F.col(value_col).alias("value"), F.col("group_rows").alias("n")))
 
 
-def with_previous(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                  carry: Sequence[str]) -> DataFrame:
-    """Attach ``prev_<c>`` for each column in ``carry``: the value on the row
-    just before in ``order_col`` order within the group (null for the first).
+def carry_forward(df: DataFrame, group_cols: Sequence[str], order_col: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the rows before in ``order_col``
+    order within the group, null where there is none.
 
-    This is ``lag`` without a per-group window: rows get exact positions from
-    ``ordered_positions`` and meet their predecessor through an equi-join on
-    (group, position), which hashes evenly even when one group is huge.
-    ``order_col`` should order rows totally (e.g. a struct ending in a
-    unique column) so the predecessor is well defined.
+    Rows are sorted once, by ranges, so that a huge group is spread over many
+    partitions.  Each partition carries values forward by itself.  At most one group
+    goes on into each partition from the one before, so what comes in from earlier
+    partitions is a table of no more rows than there are partitions.
+    ``order_col`` should order rows totally, for example by a struct that ends in a unique column.
     """
-    group_cols = list(group_cols)
-    ranked = ordered_positions(df, group_cols, order_col).drop("smaller", "equal", "group_rows")
-    prev = ranked.select(*[F.col(c).alias("_p_" + c) for c in group_cols],
-                         (F.col("position") + 1).alias("_p_next"),
-                         *[F.col(c).alias("prev_" + c) for c in carry])
-    cond = [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in group_cols]
-    out = ranked.join(prev, cond + [F.col("position") == F.col("_p_next")], "left")
-    return out.drop(*["_p_" + c for c in group_cols], "_p_next")
+    spark = df.sparkSession
+    groups, n = list(group_cols), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)
+    placed = (df.withColumn("_value", value).repartitionByRange(n, *groups, order_col)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy("_pid", *groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.when(F.col("_value").isNotNull(), F.col(order_col))
+    incoming = (placed.groupBy("_pid", *groups).agg(F.max_by("_value", filled).alias("_value"))
+                .select(F.col("_pid").alias("_in_pid"), *[F.col(c).alias("_in_" + c) for c in groups],
+                        F.last("_value", ignorenulls=True).over(earlier).alias("_incoming")).where(F.col("_incoming").isNotNull()))
+    same = [F.col("_pid") == F.col("_in_pid")] + [F.col(c).eqNullSafe(F.col("_in_" + c)) for c in groups]
+    return (placed.withColumn("_inside", F.last("_value", ignorenulls=True).over(inside))
+            .join(F.broadcast(incoming), same, "left").withColumn(name, F.coalesce("_inside", "_incoming"))
+            .select(*df.columns, name))

@@ -227,3 +227,18 @@ def test_kmeans_segments_cover_every_customer(spark, data_root):
         means[r.segment].append(r.monetary)
     ordered = [sum(v) / len(v) for _, v in sorted(means.items())]
     assert ordered == sorted(ordered)
+
+
+def test_carry_forward_over_partitions(spark):
+    """One group of most rows, others with nothing to carry, and a null group."""
+    from basketry.operators.ranking import carry_forward
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), i, rng.choice([None, None, None, i])) for i in range(3000)]
+    rows += [("empty", i, None) for i in range(5)] + [("hot", 3000 + i, None) for i in range(2000)]
+    got = carry_forward(spark.createDataFrame(rows, "g string, i long, v long").repartition(7), ["g"], "i", F.col("v"), "before")
+    last, expected = {}, {}
+    for g, i, v in rows:
+        expected[g, i] = last.get(g)
+        last[g] = last.get(g) if v is None else v
+    assert {(r["g"], r["i"]): r["before"] for r in got.collect()} == expected
