@@ -34,7 +34,7 @@ SLOTS = 1 << 20
 SLOTS_A_ROW = 1 << 14
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
-FIRST_HUBS = 1
+FIRST_HUBS = 4
 NGRAMS_A_GROUP = 1_500_000
 #: Up to this number of pairs, all tasks get the list of the sets that are needed.
 BROADCAST_PAIRS = 1_000_000
