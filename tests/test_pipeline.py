@@ -306,3 +306,17 @@ def test_work_folders_are_plain_paths(spark):
     assert os.path.isabs(folder)
     spark.range(3).write.parquet(folder)
     assert os.path.exists(os.path.join(folder, "_SUCCESS"))
+
+
+@pytest.mark.parametrize(("line", "step", "values"), [
+    ("load --purchases in --url jdbc:x", "ingest_purchases", ("in", "jdbc:x", "user_purchase")),
+    ("export --url jdbc:x --table t --output out", "export_table_csv", ("jdbc:x", "t", "out")),
+    ("land --reviews in --output out", "land_reviews", ("in", "out"))])
+def test_single_steps_on_the_command_line(spark, monkeypatch, line, step, values):
+    from basketry.__main__ import main
+    from basketry.plans import jobs
+
+    calls = []
+    monkeypatch.setattr(jobs, step, lambda session, *args: calls.append(args))
+    main(line.split())
+    assert calls == [values]
