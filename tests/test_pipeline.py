@@ -195,6 +195,32 @@ def test_incremental_merge_equals_rebuild(spark, scratch, data_root):
     assert_same_rows(merged, rebuilt.collect())
 
 
+def test_many_batches_keep_two_versions_at_most(spark, scratch):
+    """Ten made-up batches, one merge that stops before its end, and one that touches a single customer."""
+    schema = "CustomerID string, Quantity int, UnitPrice string"
+    written = spark.createDataFrame([(str(c), c % 2) for c in range(300)], "cid string, positive_review int")
+    table, none = os.path.join(scratch, "t"), written.where("false")
+    bought = spark.createDataFrame([(str(c), 2, "1.25") for c in range(300)], schema)
+    for i in range(10):
+        assert incremental.merge_batch(spark, table, str(i), bought, none if i else written, "2026-01-01")
+    rows = os.path.join(table, "rows")
+    assert spark.read.parquet(rows).count() == 600
+    one = bought.where("CustomerID = '7'")
+    broken = F.raise_error(F.lit("stopped")).cast("int")
+    with pytest.raises(Exception, match="stopped"):
+        incremental.merge_batch(spark, table, "x", one.withColumn("Quantity", broken), none, "2026-01-02")
+
+    def stored():
+        return {os.path.join(d, f) for d, _, names in os.walk(rows) for f in names if f.endswith(".parquet")}
+
+    before = stored()
+    assert incremental.merge_batch(spark, table, "x", one, none, "2026-01-02")
+    assert len(before - stored()) == 1 and len(stored() - before) == 1
+    assert incremental.merge_batch(spark, table, "empty", one.where("false"), none, "2026-01-03")
+    got = {r.CustomerID: tuple(r)[1:4] for r in incremental.current_behavior(spark, table).collect()}
+    assert got == {c: (27.5 if c == 7 else 25.0, 1, c % 2) for c in range(300)}
+
+
 def test_stream_classifier_restarts_exactly_once(spark, scratch, data_root):
     reviews = spark.read.parquet(f"{data_root}/sf0.001/movie_reviews.parquet")
     landing = os.path.join(scratch, "landing")
@@ -290,7 +316,7 @@ def test_streaming_behavior_equals_batch(spark, scratch, data_root):
         q = stream_behavior.start_behavior_stream(spark, pf, rf, table, ckpt, files_per_batch=1)
         q.processAllAvailable()
         q.stop()
-    got = stream_behavior.current_behavior(spark, table).drop("insert_date")
+    got = incremental.current_behavior(spark, table).drop("insert_date")
     expected = customer_behavior(p, classify_reviews(r), resolve_run_ts("2026-01-01")).drop("insert_date")
     assert_same_rows(got, expected.collect())
 
