@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions import money_double
 from basketry.operators import duck
 from basketry.operators.purchases import invoices_with_country, prepare_purchases
-from basketry.operators.ranking import carry_forward, exact_quantiles, ordered_positions, with_value_ranks
+from basketry.operators.ranking import carry_forward, exact_quantiles, ordered_positions, running_balance, with_value_ranks
 from basketry.sources.workspace import shared_root
 
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
@@ -244,6 +244,41 @@ FROM c LEFT JOIN m ON c.index = m.index AND m.rn = 1
 """
 
 
+def unbacked_refunds(purchases: DataFrame) -> DataFrame:
+    """Cancelled lines that give back more units of an item than the customer still held:
+    bought before and not yet returned.
+
+    ``held`` is the count just before the line, ``unbacked`` what goes beyond it, and
+    ``unbacked_amount`` its exact price.
+    """
+    units, is_cancel = F.col("Quantity").cast("bigint"), F.col("kind") == "cancellation"
+    p = (prepare_purchases(purchases).where(F.col("kind").isin("sale", "cancellation") & F.col("ckey").isNotNull())
+         .select("index", "ckey", "StockCode", "unit_price", F.struct("InvoiceDate", "index").alias("_order"),
+                 F.when(is_cancel, F.least(units, F.lit(0))).otherwise(F.greatest(units, F.lit(0))).alias("change")))
+    back = F.col("change") < 0
+    # only what some customer gave back can be unbacked
+    p = p.join(p.where(back).select("ckey", "StockCode").distinct(), ["ckey", "StockCode"], "left_semi")
+    unbacked = -F.col("change") - F.col("held")
+    return (running_balance(p, ["ckey", "StockCode"], "_order", F.col("change"), "held").where(back & (unbacked > 0))
+            .select("index", F.col("ckey").alias("CustomerID"), "StockCode", (-F.col("change")).alias("returned"), "held",
+                    unbacked.alias("unbacked"),
+                    (unbacked.cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,4)").alias("unbacked_amount")))
+
+
+UNBACKED_REFUNDS_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN kind = 'sale' THEN greatest(Quantity, 0) ELSE least(Quantity, 0) END AS change
+           FROM ({duck.PURCHASES}) WHERE kind IN ('sale', 'cancellation') AND ckey IS NOT NULL),
+s AS (SELECT *, sum(change) OVER (PARTITION BY ckey, StockCode ORDER BY InvoiceDate, index ROWS UNBOUNDED PRECEDING) AS total
+      FROM p),
+h AS (SELECT *, total - change - least(0, coalesce(min(total) OVER (
+          PARTITION BY ckey, StockCode ORDER BY InvoiceDate, index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS held
+      FROM s)
+SELECT index, ckey AS CustomerID, StockCode, -change AS returned, held, -change - held AS unbacked,
+       (-change - held) * unit_price AS unbacked_amount
+FROM h WHERE change < 0 AND -change > held
+"""
+
+
 def price_changes(purchases: DataFrame) -> DataFrame:
     """Every change of a stock code's positive sale price from one line to
     the next in (InvoiceDate, index) order."""

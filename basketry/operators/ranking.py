@@ -150,3 +150,32 @@ def carry_forward(df: DataFrame, group_cols: Sequence[str], order_col: str, valu
     return (placed.withColumn("_inside", F.last("_value", ignorenulls=True).over(inside))
             .join(F.broadcast(incoming), same, "left").withColumn(name, F.coalesce("_inside", "_incoming"))
             .select(*df.columns, name))
+
+
+def running_balance(df: DataFrame, group_cols: Sequence[str], order_col: str, change: Column, name: str) -> DataFrame:
+    """Add ``name``: what the rows before in ``order_col`` order leave of a balance that
+    begins at 0, adds each row's ``change`` and never falls below 0.
+
+    Such a balance is the plain sum minus the lowest sum so far, if that is below 0.
+    Both are found within ranges of the sorted rows first, and what earlier ranges add
+    comes from a table of no more rows than there are ranges, as in ``carry_forward``.
+    """
+    spark = df.sparkSession
+    groups, n = list(group_cols), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(spark)
+    placed = (df.withColumn("_change", change).repartitionByRange(n, *groups, order_col)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy("_pid", *groups).orderBy(order_col)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.withColumn("_sum", F.sum("_change").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = (summed.groupBy("_pid", *groups).agg(F.sum("_change").alias("_total"), F.min("_sum").alias("_low"))
+                .withColumn("_start", F.sum("_total").over(earlier))
+                .withColumn("_lowest", F.min(F.coalesce("_start", F.lit(0)) + F.col("_low")).over(earlier))
+                .where(F.col("_start").isNotNull())
+                .select(F.col("_pid").alias("_in_pid"), *[F.col(c).alias("_in_" + c) for c in groups], "_start", "_lowest"))
+    same = [F.col("_pid") == F.col("_in_pid")] + [F.col(c).eqNullSafe(F.col("_in_" + c)) for c in groups]
+    start, zero = F.coalesce("_start", F.lit(0)), F.lit(0)
+    lowest = F.least(zero, F.col("_lowest"), start + F.col("_least"))
+    return (summed.withColumn("_least", F.min("_sum").over(before)).join(F.broadcast(incoming), same, "left")
+            .withColumn(name, start + F.col("_sum") - F.col("_change") - lowest).select(*df.columns, name))

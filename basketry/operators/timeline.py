@@ -63,6 +63,49 @@ WHERE r.k IS NOT NULL GROUP BY n, id_review, r.k, posted_at, f
 """
 
 
+def behavior_history(purchases: DataFrame, classified: DataFrame, dates: DataFrame) -> DataFrame:
+    """The behaviour figures of every customer over time: a row for each stretch of days
+    on which they stayed the same.
+
+    ``classified`` needs id_review, cid and positive_review; reviews without a date in ``dates``
+    are left out.  ``valid_to`` is null for the stretch that still holds.  Lines and
+    reviews are added up by day first, so a customer's history is never longer than the calendar.
+    """
+    bought = purchases.select(parse_customer_key("CustomerID").alias("CustomerID"), F.to_date("InvoiceDate").alias("day"),
+                              line_amount().alias("amount"), F.lit(1).alias("line"))
+    wrote = (classified.join(dates.where("posted_at IS NOT NULL").select("id_review", "posted_at"), "id_review")
+             .select(parse_customer_key("cid").alias("CustomerID"), F.to_date("posted_at").alias("day"),
+                     F.col("positive_review").cast("int").alias("flag"), F.lit(1).alias("review")))
+    sums = ("amount", "flag", "flags", "line", "review")
+    days = (bought.unionByName(wrote, allowMissingColumns=True).where("CustomerID IS NOT NULL")
+            .withColumn("flags", F.when(F.col("flag").isNotNull(), 1)).groupBy("CustomerID", "day").agg(*[F.sum(c).alias(c) for c in sums]))
+    in_order = Window.partitionBy("CustomerID").orderBy("day")
+    to_date = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    figures = F.struct(money_double(F.col("amount")).alias("amount_spent"), F.coalesce("flags", F.lit(0)).cast("int").alias("review_count"),
+                       F.col("flag").cast("int").alias("review_score"))
+    known = (days.select("CustomerID", "day", *[F.sum(c).over(to_date).alias(c) for c in sums])
+             .where("line > 0 AND review > 0").select("CustomerID", "day", figures.alias("figures")))
+    return (known.withColumn("last", F.lag("figures").over(in_order)).where(~F.col("figures").eqNullSafe(F.col("last")))
+            .select("CustomerID", F.col("day").alias("valid_from"), F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"), "figures.*"))
+
+
+BEHAVIOR_HISTORY_SQL = f"""
+WITH e AS (SELECT {duck.key('CustomerID')} AS k, CAST(InvoiceDate AS DATE) AS day, {duck.AMOUNT} AS amount, NULL AS f, 1 AS p, 0 AS r
+           FROM purchase_lines
+           UNION ALL
+           SELECT {duck.key('cid')}, CAST(posted_at AS DATE), NULL, {duck.FLAG}, 0, 1
+           FROM movie_reviews JOIN review_dates USING (id_review) WHERE posted_at IS NOT NULL),
+d AS (SELECT DISTINCT k, day FROM e WHERE k IS NOT NULL),
+t AS (SELECT d.k, d.day, {duck.money('sum(amount)')} AS spent, CAST(count(f) AS INTEGER) AS c, CAST(sum(f) AS INTEGER) AS s
+      FROM d JOIN e ON e.k = d.k AND e.day <= d.day GROUP BY d.k, d.day HAVING sum(p) > 0 AND sum(r) > 0),
+n AS (SELECT *, row_number() OVER w AS n, lag(spent) OVER w AS spent0, lag(c) OVER w AS c0, lag(s) OVER w AS s0
+      FROM t WINDOW w AS (PARTITION BY k ORDER BY day))
+SELECT k AS CustomerID, day AS valid_from, lead(day) OVER (PARTITION BY k ORDER BY day) - 1 AS valid_to,
+       spent AS amount_spent, c AS review_count, s AS review_score
+FROM n WHERE n = 1 OR spent IS DISTINCT FROM spent0 OR c <> c0 OR s IS DISTINCT FROM s0
+"""
+
+
 def _habits(sales: DataFrame, moment: dt.datetime) -> DataFrame:
     """Buying habits of every customer by the sales before ``moment``."""
     until = F.lit(moment).cast("timestamp_ntz")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.functions import review_flag
 from basketry.operators import (
     approx,
     behavior,
     customers,
+    forecast,
     graph,
     model,
     purchases,
@@ -331,3 +333,20 @@ def sales_warehouse(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "warehouse")
     warehouse.load_warehouse(spark, purchase_lines(spark, root), folder)
     return warehouse.described_sales(spark, folder)
+
+
+def behavior_history(spark: SparkSession, root: str) -> DataFrame:
+    classified = movie_reviews(spark, root).withColumn("positive_review", review_flag("review_str"))
+    return timeline.behavior_history(purchase_lines(spark, root), classified, read_table(spark, root, "review_dates"))
+
+
+def unbacked_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return customers.unbacked_refunds(purchase_lines(spark, root))
+
+
+def learn_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return model.learn_keywords(movie_reviews(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: str = "2026-09-01 00:00:00") -> DataFrame:
+    return forecast.demand_forecast(purchase_lines(spark, root), as_of)

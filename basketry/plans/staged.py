@@ -1,7 +1,7 @@
-"""Upkeep of staged datasets: customers are erased on request, and the many small
-files of daily exports are packed.
+"""Upkeep of staged datasets: exports are filed by day, customers are erased on
+request, and the many small files of daily exports are packed.
 
-Both jobs change folders in place.  They may be stopped at any moment and run again
+The last two jobs change folders in place.  They may be stopped at any moment and run again
 (see ``files.change_folder``); a second run finds nothing more to do.
 """
 
@@ -88,3 +88,22 @@ def compress_exports(spark: SparkSession, folder: str, bytes_a_file: int = BYTES
     rows = files.read_csv_text(spark, folder).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     return (before.join(_sizes(spark, folder, "after"), "day").join(rows, "day", "left")
             .select("day", F.coalesce("rows", F.lit(0)).alias("rows"), "files_before", "files_after", "bytes_before", "bytes_after"))
+
+
+def file_by_day(spark: SparkSession, export: str, load: int, dataset: str) -> None:
+    """File the lines of a purchase export, the load with this number, under the days of their
+    invoices: ``day=.../load=...`` folders of ``dataset``.
+
+    A load replaces only what the same load wrote before, so one that comes twice or
+    is run again after a stop neither loses nor doubles a line.
+    """
+    rows = files.read_csv_text(spark, export).select("*", F.to_date("InvoiceDate").alias("day"), F.lit(load).alias("load"))
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "load").parquet(dataset))
+
+
+def loads_by_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """For each ``day`` its ``lines``, how many ``loads`` brought some, and the ``last_load``.
+    Only folder names and row counts are read."""
+    return spark.read.parquet(dataset).groupBy("day", "load").agg(F.count(F.lit(1)).alias("lines")).groupBy("day").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).cast("int").alias("loads"), F.max("load").alias("last_load"))

@@ -242,3 +242,19 @@ def test_carry_forward_over_partitions(spark):
         expected[g, i] = last.get(g)
         last[g] = last.get(g) if v is None else v
     assert {(r["g"], r["i"]): r["before"] for r in got.collect()} == expected
+
+
+def test_running_balance_equals_a_loop(spark):
+    """Made-up changes; one group holds most rows and spreads over several ranges."""
+    import random
+
+    from basketry.operators.ranking import running_balance
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["a"] * 8 + ["b", None]), i, rng.randint(-9, 8)) for i in range(2000)]
+    held, expected = {}, []
+    for group, i, change in rows:
+        expected.append((group, i, change, held.get(group, 0)))
+        held[group] = max(0, held.get(group, 0) + change)
+    got = running_balance(spark.createDataFrame(rows, "g string, i long, change long"), ["g"], "i", F.col("change"), "held")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == expected

@@ -130,3 +130,41 @@ def test_packed_exports_hold_the_same_records(spark, scratch):
     assert {str(r["day"]): r["rows"] for r in again} == counts and all(r["files_after"] == 1 for r in again)
     back = files.read_csv_text(spark, folder)
     assert_same_rows(back.select("id", "text", back["day"].cast("string")), rows)
+
+
+def test_loads_are_filed_by_day_once(spark, scratch):
+    """Made-up exports: the second has a late line, comes twice, and is stopped part way at first."""
+    lines = [("1", "2026-01-01 10:00:00", "a, b"), ("2", "2026-01-02 10:00:00", ""), ("3", "2026-01-01 23:59:59", None), ("3", "2026-01-01 23:59:59", None)]
+    exports, dataset = [os.path.join(scratch, name) for name in ("1", "2")], os.path.join(scratch, "by_day")
+    schema = "index string, InvoiceDate string, Description string"
+    for rows, export in ((lines[:2], exports[0]), (lines[2:], exports[1])):
+        files.write_csv(spark.createDataFrame(rows, schema), export)
+    staged.file_by_day(spark, exports[0], 1, dataset)
+    spark.createDataFrame([(*lines[2], "2026-01-01", 2)], f"{schema}, day string, load int").write.mode("append").partitionBy("day", "load").parquet(dataset)
+    for _ in range(2):
+        staged.file_by_day(spark, exports[1], 2, dataset)
+    assert_same_rows(files.read_parquet(spark, dataset).drop("day", "load"), lines)
+    assert {str(r.day): tuple(r)[1:] for r in staged.loads_by_day(spark, dataset).collect()} == {"2026-01-01": (3, 2, 2), "2026-01-02": (1, 1, 1)}
+
+
+def test_forecast_beats_the_last_week(spark, data_root):
+    from basketry.operators import forecast
+
+    lines, as_of = purchase_lines(spark, f"{data_root}/sf0.1"), "2026-09-01 00:00:00"
+    found = forecast.demand_forecast(lines, as_of).cache()
+    assert found.where("quantity IS NULL OR quantity < 0").isEmpty()
+    quality = forecast.forecast_error(found, lines, as_of).first()
+    assert quality["sold"] >= 1_000_000 and quality["error"] <= 0.75 * quality["repeat_error"]
+    before = lines.where(f"InvoiceDate < timestamp_ntz'{as_of}'")
+    assert_same_rows(forecast.demand_forecast(before, as_of), found.collect())
+    found.unpersist()
+
+
+def test_keywords_tell_well_rated_reviews(spark, data_root):
+    from basketry.operators import model
+    from basketry.sources.tables import movie_reviews
+
+    reviews = movie_reviews(spark, f"{data_root}/sf0.1")
+    found = model.learn_keywords(reviews)
+    assert 1 <= found.count() <= 20 and model.keyword_quality(reviews, found) >= 0.64
+    assert model.learn_keywords(reviews.where("false")).count() == 0
