@@ -36,7 +36,10 @@ STATES = 8
 CLASSES = 256
 #: The end of a text is a word of a class of its own.
 END = CLASSES
-SEGMENT = 128
+#: Training cuts long texts into segments, which see so many words of their neighbours.
+SEGMENT, CONTEXT = 256, 32
+#: Training ends when a round gains less log10 likelihood than this for each word.
+LEAST_GAIN = 1e-3
 WORDS_A_GROUP = 2_000_000
 
 
@@ -124,53 +127,62 @@ def _add_counts(table: pa.Table) -> pa.Table:
                      "tokens": pa.array([by_class[1], *none], pa.list_(pa.int64()))})
 
 
-def _segments(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts with their ends, cut into segments: steps x segments, longest first,
-    the number of segments that reach each step, and which ones begin a text."""
-    ends = np.cumsum(lengths)
-    sequence = np.insert(classes.astype(np.int64), ends, END)
+def _segments(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with their ends, cut into segments with context on both sides: steps x
+    segments, longest first; the number of segments that reach each step; and the
+    first and last step of each segment's own words.  Only a text's beginning has no
+    words before its own."""
+    sequence = np.insert(classes.astype(np.int64), np.cumsum(lengths), END)
     sizes = lengths + 1
     pieces = -(-sizes // SEGMENT)
     text = np.repeat(np.arange(len(sizes)), pieces)
-    at = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SEGMENT
-    n = np.minimum(sizes[text] - at, SEGMENT)
+    own = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SEGMENT
+    at = np.maximum(own - CONTEXT, 0)
+    n = np.minimum(sizes[text], own + SEGMENT + CONTEXT) - at
     order = np.argsort(-n, kind="stable")
-    begin = (np.cumsum(sizes) - sizes)[text] + at
-    padded = np.concatenate([sequence, np.zeros(SEGMENT, np.int64)])
-    seen = np.lib.stride_tricks.sliding_window_view(padded, SEGMENT)[begin[order]].T
-    return seen, np.searchsorted(-n[order], -np.arange(SEGMENT)), at[order] == 0
+    steps = SEGMENT + 2 * CONTEXT
+    padded = np.concatenate([sequence, np.zeros(steps, np.int64)])
+    seen = np.lib.stride_tricks.sliding_window_view(padded, steps)[((np.cumsum(sizes) - sizes)[text] + at)[order]].T
+    last = np.minimum(own + SEGMENT, sizes[text]) - at - 1
+    return seen, np.searchsorted(-n[order], -np.arange(steps)), (own - at)[order], last[order]
 
 
 def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and emissions of the texts, in one array."""
-    seen, reach, begins = _segments(classes, lengths)
-    k = len(model.start)
+    """Expected starts, moves and emissions of the texts, and their log10 likelihood, in one array.
+
+    Each word and each move counts once, in the segment that the word belongs to.  What
+    a segment doesn't see of its text could only matter through ``CONTEXT`` words.
+    """
+    seen, reach, first, last = _segments(classes, lengths)
+    k, total = len(model.start), 0.0
     ahead, scales = [], []
-    state = np.where(begins[:, None], model.start, model.stay)
-    for t in range(SEGMENT):
-        if not reach[t]:
-            break
-        state = (state if t == 0 else state[:reach[t]] @ model.moves) * model.emits[seen[t, :reach[t]]]
+    state = np.where(first[:, None] == 0, model.start, model.stay)
+    for t in range(np.count_nonzero(reach)):
+        n = reach[t]
+        state = (state if t == 0 else state[:n] @ model.moves) * model.emits[seen[t, :n]]
         scales.append(state.sum(1, keepdims=True))
+        total += np.log10(scales[-1][(first[:n] <= t) & (t <= last[:n])]).sum()
         state = state / scales[-1]
         ahead.append(state)
     moves, emits = np.zeros((k, k)), np.zeros((CLASSES + 1, k))
     back = np.ones_like(ahead[-1])
     for t in range(len(ahead) - 1, -1, -1):
-        likely = ahead[t] * back
+        n = reach[t]
+        own = ((first[:n] <= t) & (t <= last[:n]))[:, None]
+        likely = ahead[t] * back * own
         for s in range(k):
-            emits[:, s] += np.bincount(seen[t, :reach[t]], likely[:, s], CLASSES + 1)
+            emits[:, s] += np.bincount(seen[t, :n], likely[:, s], CLASSES + 1)
         if t:
-            onward = model.emits[seen[t, :reach[t]]] * back / scales[t]
-            moves += ahead[t - 1][:reach[t]].T @ onward
+            onward = model.emits[seen[t, :n]] * back / scales[t]
+            moves += ahead[t - 1][:n].T @ (onward * own)
             back = np.ones_like(ahead[t - 1])
-            back[:reach[t]] = onward @ model.moves.T
-    return np.concatenate([likely[begins].sum(0), (moves * model.moves).ravel(), emits.ravel()])
+            back[:n] = onward @ model.moves.T
+    return np.concatenate([likely[first == 0].sum(0), (moves * model.moves).ravel(), emits.ravel(), [total]])
 
 
 def _expect(model: Model):
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES + STATES * STATES + (CLASSES + 1) * STATES)
+        total = np.zeros(STATES + STATES * STATES + (CLASSES + 1) * STATES + 1)
         for batch in batches:
             for row in batch.to_pylist():
                 lengths = np.array(row["lengths"], np.int64)
@@ -236,7 +248,7 @@ def _scorer(model: Model, groups: int, ends: int, distinct: np.ndarray, tokens:
     return score
 
 
-def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", rounds: int = 4,
+def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", least_gain: float = LEAST_GAIN,
                 seed: int = 5) -> DataFrame:
     """Train on the rows where the boolean column ``held_out`` is false, and
     score all rows.
@@ -276,10 +288,12 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     # states that last come to stand for languages and kinds of text within a few rounds
     lasting = 1 + 9 * STATES * np.eye(STATES)
     model = _updated(np.concatenate([np.ones(STATES), lasting.ravel(), usual.ravel()]))
-    for _ in range(rounds if ends else 0):
+    likelihood, gain = -np.inf, np.inf
+    while ends and gain >= least_gain * (by_class[1].sum() + ends):
         found = (blocks.select("lengths", "held_out", "classes").mapInArrow(_expect(model), "at long, value double")
                  .groupBy("at").agg(F.sum("value")).collect())
-        model = _updated(np.array([v for _, v in sorted(found)]))
+        *counts, now = (v for _, v in sorted(found))
+        model, likelihood, gain = _updated(np.array(counts)), now, now - likelihood
     score = _scorer(model, groups, ends, *by_class, key_type)
     parts = totals.select(F.col("block").alias("of_block"), "part", "totals")
     return (blocks.drop("n", "counts").groupBy("block").cogroup(parts.groupBy("of_block"))

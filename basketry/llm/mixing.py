@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: The order of an epoch is cut into 2**RANGE_BITS ranges.
 RANGE_BITS = 16
+#: Up to so many leaves, the plan goes to all executors instead of documents to the plan.
+BROADCAST_LEAVES = 100_000
 
 Path = tuple
 
@@ -33,14 +35,20 @@ def word_count(text: str) -> Column:
 def share_budget(available: Mapping[Path, float], weights: Mapping[Path, float], budget: float) -> dict[Path, float]:
     """Tokens for each leaf path.  ``weights`` are relative to siblings; a node
     that it doesn't name weighs 1."""
-    def capacity(node: Path) -> float:
-        return sum(n for leaf, n in available.items() if leaf[:len(node)] == node)
+    capacity: dict[Path, float] = dict(available)
+    children: dict[Path, list[Path]] = {}
+    for leaf in sorted(available, key=repr):
+        for depth in range(len(leaf)):
+            node, child = leaf[:depth], leaf[:depth + 1]
+            capacity[node] = capacity.get(node, 0) + available[leaf]
+            siblings = children.setdefault(node, [])
+            if child not in siblings[-1:]:
+                siblings.append(child)
 
     def fill(node: Path, tokens: float) -> dict[Path, float]:
         if node in available:
             return {node: tokens}
-        children = {leaf[:len(node) + 1] for leaf in available if leaf[:len(node)] == node}
-        room = {c: capacity(c) for c in sorted(children, key=repr)}
+        room = {c: capacity[c] for c in children[node]}
         given: dict[Path, float] = {}
         while room:
             total = sum(weights.get(c, 1.0) for c in room)
@@ -54,7 +62,7 @@ def share_budget(available: Mapping[Path, float], weights: Mapping[Path, float],
                 tokens -= given[c]
         return {leaf: n for c, part in given.items() for leaf, n in fill(c, part).items()}
 
-    return fill((), min(budget, capacity(()))) if available else {}
+    return fill((), min(budget, capacity[()])) if available else {}
 
 
 def _order(key: str, epoch: Column, seed: int) -> Column:
@@ -86,22 +94,26 @@ def mix_sources(docs: DataFrame, sizes: DataFrame, levels: Sequence[str], weight
         plan.append((name, whole, float(budgets[path] - whole * n) if n and whole < epochs else 0.0))
     plan = spark.createDataFrame(plan, "leaf string, whole int, rest double")
 
-    placed = sizes.join(plan.where("rest > 0"), "leaf").select(
+    def held(small: DataFrame) -> DataFrame:
+        return F.broadcast(small) if len(totals) <= BROADCAST_LEAVES else small
+
+    placed = sizes.join(held(plan.where("rest > 0")), "leaf").select(
         "leaf", "tokens", "rest", _order("key", F.col("whole"), seed).alias("place"))
     placed = placed.withColumn("range", F.shiftright("place", 63 - RANGE_BITS))
     so_far = Window.partitionBy("leaf").orderBy("range")
-    ranges = (placed.groupBy("leaf", "range").agg(F.sum("tokens").alias("n"))
-              .withColumn("to_here", F.sum("n").over(so_far)))
+    # the one range of each leaf in which its budget is reached
+    ranges = (placed.groupBy("leaf", "range").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
+              .withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+              .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("n") >= F.col("rest"))))
     within = Window.partitionBy("leaf").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cutoffs = (placed.join(ranges, ["leaf", "range"])
-               .where((F.col("to_here") - F.col("n") < F.col("rest")) & (F.col("to_here") >= F.col("rest")))
-               .withColumn("seen", F.col("to_here") - F.col("n") + F.sum("tokens").over(within))
+    cutoffs = (placed.drop("rest").join(held(ranges), ["leaf", "range"])
+               .withColumn("seen", F.col("before") + F.sum("tokens").over(within))
                .where(F.col("seen") >= F.col("rest"))
                .groupBy("leaf").agg(F.min("place").alias("last_place")))
     plan = plan.join(cutoffs, "leaf", "left").select(
         F.col("leaf").alias("_leaf"), F.col("whole").alias("_whole"),
         F.when(F.col("rest") > 0, F.coalesce("last_place", F.lit((1 << 63) - 1))).otherwise(-1).alias("_last"))
-    taken = docs.drop("epoch").join(plan, leaf == F.col("_leaf"))
+    taken = docs.drop("epoch").join(held(plan), leaf == F.col("_leaf"))
     return (taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_whole"))))
             .where((F.col("epoch") < F.col("_whole")) | (_order(key, F.col("epoch"), seed) <= F.col("_last")))
             .drop("_leaf", "_whole", "_last"))

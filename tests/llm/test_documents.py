@@ -181,3 +181,15 @@ def test_empty_tables(spark):
     for found in (personal_data.find_personal_data(none), decontamination.find_passages(none, items),
                   jaccard_join.near_copies(none), repeated_text.remove_repeats(none), line_dedup.dedup_lines(none)):
         assert found.count() == 0
+
+
+def test_a_dominant_leaf_is_cut_at_its_budget(spark):
+    """One leaf holds most rows; the cut may pass the budget by one document at most."""
+    sizes = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id % 50 = 0 THEN 's' || id % 7 ELSE 'hot' END AS source", "id % 9 AS tokens")
+    got = mixing.mix_sources(sizes, sizes, ["source"], {}, share=0.3, epochs=2)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan).group() == "BroadcastHashJoin"
+    taken = {r["source"]: r["sum(tokens)"] for r in got.groupBy("source").sum("tokens").collect()}
+    whole = {r["source"]: r["sum(tokens)"] for r in sizes.groupBy("source").sum("tokens").collect()}
+    assert all(taken[s] == 2 * whole[s] for s in whole if s != "hot")
+    assert 0 <= sum(taken.values()) - 0.3 * sum(whole.values()) < 9

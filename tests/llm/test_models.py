@@ -29,10 +29,36 @@ def test_expected_counts_equal_the_sum_over_all_paths():
         for a, b in itertools.pairwise(path):
             moves[a, b] += p
     expected = np.concatenate([starts, moves.ravel(), emits.ravel()]) / total
-    assert np.allclose(markov_model.expected_counts(model, classes, np.array([3])), expected)
+    *counts, likelihood = markov_model.expected_counts(model, classes, np.array([3]))
+    assert np.allclose(counts, expected) and np.isclose(likelihood, math.log10(total))
     assert np.allclose(markov_model.log_likelihood(model, classes, np.array([3])), math.log10(total))
 
 
+def test_segments_count_like_whole_texts():
+    """Two texts of several segments and a short one, against the plain recursion over each."""
+    model, rng = some_model(), np.random.default_rng(4)
+    lengths = np.array([3 * markov_model.SEGMENT - 1, 5, 2 * markov_model.SEGMENT + 77])
+    classes = rng.integers(0, CLASSES, lengths.sum()).astype(np.uint8)
+    starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES + 1, STATES))
+    for text in np.split(classes, np.cumsum(lengths)[:-1]):
+        seen = [*text.astype(int), END]
+        ahead, back = [model.start * model.emits[seen[0]]], [np.ones(STATES)]
+        for o in seen[1:]:
+            ahead.append(ahead[-1] / ahead[-1].sum() @ model.moves * model.emits[o])
+        for o in seen[:0:-1]:
+            back.append(model.moves @ (model.emits[o] * back[-1] / back[-1].sum()))
+        likely = [a * b / (a @ b) for a, b in zip(ahead, back[::-1])]
+        starts += likely[0]
+        for o, p in zip(seen, likely):
+            emits[o] += p
+        for a, b, o in zip(ahead, back[-2::-1], seen[1:]):
+            both = a[:, None] * model.moves * (model.emits[o] * b)
+            moves += both / both.sum()
+    *counts, likelihood = markov_model.expected_counts(model, classes, lengths)
+    assert np.allclose(counts, np.concatenate([starts, moves.ravel(), emits.ravel()]), atol=1e-6)
+    assert np.isclose(likelihood, markov_model.log_likelihood(model, classes, lengths).sum())
+
+
 def test_scores_of_texts(spark):
     rows = [(i, f"the cat {'sat' if i % 2 else 'ran'} on Mat{i % 3}", i % 5 == 0) for i in range(40)]
     rows += [(100, None, True), (101, "", False), (102, "unseen words", True), (103, "x " * 3000, None)]
