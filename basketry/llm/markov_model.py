@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.words import NOT_SPACE, Words, chunks, mix, words
+from basketry.llm.words import NOT_SPACE, Words, chunks, mix, release_memory, words
 from basketry.sources.workspace import new_work_dir
 
 BLOCK_BYTES = 4 << 20
@@ -38,6 +38,8 @@ CLASSES = 256
 END = CLASSES
 #: Training cuts long texts into segments, which see so many words of their neighbours.
 SEGMENT, CONTEXT = 256, 32
+#: Words of whole texts that training holds the states of at a time.
+WORDS_AT_ONCE = 200_000
 #: Training ends when a round gains less log10 likelihood than this for each word.
 LEAST_GAIN = 1e-3
 WORDS_A_GROUP = 2_000_000
@@ -132,7 +134,7 @@ def _segments(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     segments, longest first; the number of segments that reach each step; and the
     first and last step of each segment's own words.  Only a text's beginning has no
     words before its own."""
-    sequence = np.insert(classes.astype(np.int64), np.cumsum(lengths), END)
+    sequence = np.insert(classes.astype(np.int16), np.cumsum(lengths), END)
     sizes = lengths + 1
     pieces = -(-sizes // SEGMENT)
     text = np.repeat(np.arange(len(sizes)), pieces)
@@ -141,7 +143,7 @@ def _segments(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     n = np.minimum(sizes[text], own + SEGMENT + CONTEXT) - at
     order = np.argsort(-n, kind="stable")
     steps = SEGMENT + 2 * CONTEXT
-    padded = np.concatenate([sequence, np.zeros(steps, np.int64)])
+    padded = np.concatenate([sequence, np.zeros(steps, np.int16)])
     seen = np.lib.stride_tricks.sliding_window_view(padded, steps)[((np.cumsum(sizes) - sizes)[text] + at)[order]].T
     last = np.minimum(own + SEGMENT, sizes[text]) - at - 1
     return seen, np.searchsorted(-n[order], -np.arange(steps)), (own - at)[order], last[order]
@@ -189,7 +191,12 @@ def _expect(model: Model):
                 training = ~np.array(row["held_out"], bool)
                 if training.any():
                     classes = np.frombuffer(row["classes"], np.uint8)[np.repeat(training, lengths)]
-                    total += expected_counts(model, classes, lengths[training])
+                    lengths = lengths[training]
+                    ends = np.cumsum(lengths)
+                    cuts = 1 + np.flatnonzero(np.diff(ends // WORDS_AT_ONCE))
+                    for part, own in zip(np.split(classes, ends[cuts - 1]), np.split(lengths, cuts)):
+                        total += expected_counts(model, part, own)
+        release_memory()
         yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
 
     return expect
@@ -241,6 +248,7 @@ def _scorer(model: Model, groups: int, ends: int, distinct: np.ndarray, tokens:
         base = by_text(np.log10(counts + 1)) + np.log10(ends + 1) - (lengths + 1) * np.log10(n + v + 1)
         given_class = by_text(np.log10((counts + 1) / (tokens + distinct + 1)[of_word]))
         likely = log_likelihood(model, np.frombuffer(row["classes"], np.uint8), lengths)
+        release_memory()
         return pa.table({"key": pa.array(row["keys"], key_type), "held_out": pa.array(row["held_out"], pa.bool_()),
                          "n_tokens": lengths + 1, "n_known": by_text((counts > 0).astype(np.int64)) + (ends > 0),
                          "train_tokens": np.full(len(lengths), n), "base_score": base, "score": likely + given_class})
