@@ -41,6 +41,24 @@ def test_partners_of_own_products_come_before_popular_ones(spark):
     assert 101 not in got  # has everything but the service
 
 
+def test_recommendations_are_the_best_of_all_products(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CUSTOMERS_A_PART", 10)
+    monkeypatch.setattr(recommendations, "PARTNERS_A_BLOCK", 20)
+    lines = sales(spark, [(1, str(i % 40), [f"P{i * j % 17:02}" for j in range(1, 5)]) for i in range(1, 120)])
+    bought = {}
+    for line in lines.collect():
+        bought.setdefault(int(line["CustomerID"]), set()).add(line["StockCode"])
+    affinity = {(r["StockCode"], r["other"]): r["affinity"] for r in recommendations.product_affinities(lines, 5).collect()}
+    assert len(affinity) > 40
+    expected = []
+    for customer, own in bought.items():
+        scores = {code: sum(code in theirs for theirs in bought.values()) / len(bought)
+                  + sum(affinity.get((mine, code), 0) for mine in own) / len(own) for code in set().union(*bought.values()) - own}
+        best = sorted(scores, key=lambda code: (-round(scores[code], 12), code))[:3]
+        expected += [(customer, rank, code) for rank, code in enumerate(best, 1)]
+    assert_same_rows(recommendations.product_recommendations(lines, "2026-02-01", n=3, min_invoices=5), expected)
+
+
 def test_recommendations_are_bought_later(spark, data_root):
     lines, as_of = purchase_lines(spark, f"{data_root}/sf0.1"), "2026-09-01"
     found = recommendations.product_recommendations(lines, as_of).cache()
