@@ -7,8 +7,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketry.operators import comparison, recommendations
+from basketry.operators import comparison, quality, recommendations
 from basketry.plans import staged, warehouse
 from basketry.sources import files
 from basketry.sources.tables import purchase_lines
@@ -68,6 +69,14 @@ def test_recommendations_are_bought_later(spark, data_root):
     found.unpersist()
 
 
+def test_lines_are_compared_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_A_PART", 2)
+    lines = sales(spark, [(day % 7, "1", ["A", "B", None]) for day in range(21)]).withColumn("InvoiceNo", F.lit("5"))
+    assert quality.dedup_purchase_lines(lines).count() == 21
+    found = quality.duplicate_purchase_lines(lines)
+    assert_same_rows(found.select("first_index", "copies"), [(1000 * i + j, 3) for i in range(7) for j in range(3)])
+
+
 def test_warehouse_finds_broken_keys(spark, scratch):
     lines = sales(spark, [(1, "7.0", ["A", "B"]), (2, None, ["B"]), (3, "junk", ["B"])])
     for _ in range(2):
