@@ -77,6 +77,13 @@ def test_lines_are_compared_in_small_parts(spark, monkeypatch):
     assert_same_rows(found.select("first_index", "copies"), [(1000 * i + j, 3) for i in range(7) for j in range(3)])
 
 
+def test_csv_files_are_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_A_FILE", 10)
+    files.write_csv(spark.range(100).coalesce(1), scratch)
+    assert sum(name.endswith(".csv") for name in os.listdir(scratch)) == 10
+    assert files.read_csv_text(spark, scratch).count() == 100
+
+
 def test_warehouse_finds_broken_keys(spark, scratch):
     lines = sales(spark, [(1, "7.0", ["A", "B"]), (2, None, ["B"]), (3, "junk", ["B"])])
     for _ in range(2):
