@@ -36,7 +36,10 @@ class StagedDataset:
         return (files.read_csv_text if self.csv else files.read_parquet)(spark, path or self.path)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        (files.write_csv if self.csv else files.write_parquet)(rows, path)
+        if self.csv:  # rows that are kept beside the dataset only for a while take less room
+            files.write_csv(rows, path, compression="none" if path == self.path else "gzip")
+        else:
+            files.write_parquet(rows, path)
 
 
 def erase_customers(spark: SparkSession, datasets: Iterable[StagedDataset], customers: Iterable[int]) -> DataFrame:

@@ -84,6 +84,13 @@ def test_csv_files_are_small_enough_for_one_task(spark, scratch, monkeypatch):
     assert files.read_csv_text(spark, scratch).count() == 100
 
 
+def test_rows_beside_a_csv_dataset_are_compressed(spark, scratch):
+    dataset = staged.StagedDataset("ids", os.path.join(scratch, "ids"), "id", csv=True)
+    for path, ending in ((dataset.path, ".csv"), (f"{dataset.path}.next", ".csv.gz")):
+        dataset.write(spark.range(3), path)
+        assert any(name.endswith(ending) for name in os.listdir(path)) and dataset.read(spark, path).count() == 3
+
+
 def test_warehouse_finds_broken_keys(spark, scratch):
     lines = sales(spark, [(1, "7.0", ["A", "B"]), (2, None, ["B"]), (3, "junk", ["B"])])
     for _ in range(2):
