@@ -84,7 +84,7 @@ def compress_exports(spark: SparkSession, folder: str, bytes_a_file: int = BYTES
     def pack(rows: DataFrame) -> DataFrame:
         parts = before.select("day", F.least("files_before", F.ceil(F.col("bytes_before") / bytes_a_file)).alias("parts"))
         own = [c for c in rows.columns if c != "day"]
-        return (rows.join(parts, "day").repartition("day", F.pmod(F.xxhash64(*own), F.greatest("parts", F.lit(1))))
+        return (rows.join(F.broadcast(parts), "day").repartition("day", F.pmod(F.xxhash64(*own), F.greatest("parts", F.lit(1))))
                 .select(*rows.columns))
 
     files.change_folder(spark, folder, lambda path: files.read_csv_text(spark, path), write, pack)
