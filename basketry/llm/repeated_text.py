@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.suffixes import suffix_array
-from basketry.llm.words import BYTE_VALUES, chunks, mix, string_hashes, utf8
+from basketry.llm.words import BYTE_VALUES, chunks, mix, release_memory, string_hashes, utf8
 from basketry.sources.workspace import new_work_dir
 
 LENGTH = 200
@@ -91,6 +91,16 @@ def _cut(key_type: pa.DataType):
     return cut
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One block after another.  Its texts and arrays stay where Arrow has them, as a
+    batch may hold many blocks."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {c: batch[c][i].as_buffer() if pa.types.is_binary(batch[c].type) else batch[c][i].as_py()
+                   for c in batch.schema.names}
+    release_memory()
+
+
 def _dealt(groups: int, block: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A block's entries by group of their key, as binary columns."""
     group = (keys % np.uint64(groups)).astype(np.int64)
@@ -104,11 +114,10 @@ def _dealt(groups: int, block: str, keys: np.ndarray, columns: dict[str, np.ndar
 
 def _deal_marks(groups: int):
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                marks, whole = (np.frombuffer(row[c], np.uint64) for c in ("mark", "whole"))
-                yield from _dealt(groups, row["block"], marks, {"mark": marks, "whole": whole, "n": np.frombuffer(row["n"], "<i4"),
-                                                                "at": np.arange(len(marks), dtype="<i4")})
+        for row in _blocks(batches):
+            marks, whole = (np.frombuffer(row[c], np.uint64) for c in ("mark", "whole"))
+            yield from _dealt(groups, row["block"], marks, {"mark": marks, "whole": whole, "n": np.frombuffer(row["n"], "<i4"),
+                                                            "at": np.arange(len(marks), dtype="<i4")})
 
     return deal
 
@@ -119,6 +128,7 @@ def _by_block(table: pa.Table, width: int) -> tuple[np.ndarray, pa.ChunkedArray]
 
 def _classifier(most: int):
     def classify(table: pa.Table) -> pa.Table:
+        release_memory()  # what the group before has left
         marks, whole = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64) for c in ("mark", "whole"))
         at, n = (np.frombuffer(b"".join(table[c].to_pylist()), "<i4") for c in ("at", "n"))
         stretch, _ = pd.factorize(whole ^ mix(marks))
@@ -158,29 +168,28 @@ def _deal_open(kinds: str, groups: int, counted: bool):
     """Stretches to be compared, with their text, by mark; or the hashes of the
     strings to be counted."""
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                at, kind = _found(kinds, row["block"], {"at": "<i4", "kind": np.uint8})
-                wanted = np.isin(kind, (COUNTED, COUNTED_PARTNER) if counted else (COMPARED, COMPARED_PARTNER))
-                at, kind = at[wanted], kind[wanted]
-                if not len(at):
-                    continue
-                first, n = np.frombuffer(row["first"], "<i8")[at], np.frombuffer(row["n"], "<i4")[at].astype(np.int64)
-                data = np.frombuffer(row["data"], np.uint8)
-                if counted:
-                    starts = _strings(first, n)
-                    hashes = mix(string_hashes(data, LENGTH, BYTE_VALUES)[starts])
-                    yield from _dealt(groups, row["block"], hashes, {"hashes": hashes, "at": starts.astype("<i4")})
-                    continue
-                group = (np.frombuffer(row["mark"], np.uint64)[at] % np.uint64(groups)).astype(np.int64)
-                for g in np.unique(group):
-                    own = np.flatnonzero(group == g)
-                    text = b"".join(data[a:a + m + LENGTH - 1].tobytes() for a, m in zip(first[own], n[own]))
-                    yield pa.record_batch(
-                        [pa.array([g], pa.int32()), pa.array([row["block"]])]
-                        + [pa.array([x], pa.binary()) for x in (
-                            first[own].astype("<i4").tobytes(), n[own].astype("<i4").tobytes(), kind[own].tobytes(), text)],
-                        ["part", "block", "at", "n", "kind", "text"])
+        for row in _blocks(batches):
+            at, kind = _found(kinds, row["block"], {"at": "<i4", "kind": np.uint8})
+            wanted = np.isin(kind, (COUNTED, COUNTED_PARTNER) if counted else (COMPARED, COMPARED_PARTNER))
+            at, kind = at[wanted], kind[wanted]
+            if not len(at):
+                continue
+            first, n = np.frombuffer(row["first"], "<i8")[at], np.frombuffer(row["n"], "<i4")[at].astype(np.int64)
+            data = np.frombuffer(row["data"], np.uint8)
+            if counted:
+                starts = _strings(first, n)
+                hashes = mix(string_hashes(data, LENGTH, BYTE_VALUES)[starts])
+                yield from _dealt(groups, row["block"], hashes, {"hashes": hashes, "at": starts.astype("<i4")})
+                continue
+            group = (np.frombuffer(row["mark"], np.uint64)[at] % np.uint64(groups)).astype(np.int64)
+            for g in np.unique(group):
+                own = np.flatnonzero(group == g)
+                text = b"".join(data[a:a + m + LENGTH - 1].tobytes() for a, m in zip(first[own], n[own]))
+                yield pa.record_batch(
+                    [pa.array([g], pa.int32()), pa.array([row["block"]])]
+                    + [pa.array([x], pa.binary()) for x in (
+                        first[own].astype("<i4").tobytes(), n[own].astype("<i4").tobytes(), kind[own].tobytes(), text)],
+                    ["part", "block", "at", "n", "kind", "text"])
 
     return deal
 
@@ -202,6 +211,7 @@ def _repeated_in_shard(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table) -> pa.Table:
+    release_memory()  # what the group before has left
     n, first = (np.frombuffer(b"".join(table[c].to_pylist()), "<i4").astype(np.int64) for c in ("n", "at"))
     kind = np.frombuffer(b"".join(table["kind"].to_pylist()), np.uint8)
     text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
@@ -215,6 +225,7 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _count(table: pa.Table) -> pa.Table:
+    release_memory()  # what the group before has left
     hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
     at = np.frombuffer(b"".join(table["at"].to_pylist()), "<i4")
     numbers, _ = pd.factorize(hashes)
@@ -226,28 +237,27 @@ def _count(table: pa.Table) -> pa.Table:
 
 def _remove(kinds: str, strings: list[str], key_type: pa.DataType):
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data, offsets = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["offsets"], "<i8")
-                at, kind = _found(kinds, row["block"], {"at": "<i4", "kind": np.uint8})
-                whole = at[np.isin(kind, WHOLE)]
-                first, n = np.frombuffer(row["first"], "<i8")[whole], np.frombuffer(row["n"], "<i4")[whole]
-                edges = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edges, first, 1)
-                np.add.at(edges, first + n + LENGTH - 1, -1)
-                for folder in strings:
-                    starts = _found(folder, row["block"], {"at": "<i4"})[0]
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + LENGTH, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                begins = gone & ~np.concatenate([[False], gone[:-1]])
-                sums = [np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, begins)]
-                kept = [data[a:b - 1][~gone[a:b - 1]].tobytes() for a, b in zip(offsets, offsets[1:])]
-                yield pa.record_batch(
-                    [pa.array(row["keys"], key_type), pa.array(np.diff(offsets) - 1), pa.array(np.diff(sums[0])),
-                     pa.array(np.diff(sums[1])), pa.array([hashlib.sha256(k).hexdigest() for k in kept]),
-                     pa.array(kept, pa.binary())],
-                    ["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        for row in _blocks(batches):
+            data, offsets = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["offsets"], "<i8")
+            at, kind = _found(kinds, row["block"], {"at": "<i4", "kind": np.uint8})
+            whole = at[np.isin(kind, WHOLE)]
+            first, n = np.frombuffer(row["first"], "<i8")[whole], np.frombuffer(row["n"], "<i4")[whole]
+            edges = np.zeros(len(data) + 1, np.int32)
+            np.add.at(edges, first, 1)
+            np.add.at(edges, first + n + LENGTH - 1, -1)
+            for folder in strings:
+                starts = _found(folder, row["block"], {"at": "<i4"})[0]
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + LENGTH, -1)
+            gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+            begins = gone & ~np.concatenate([[False], gone[:-1]])
+            sums = [np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, begins)]
+            kept = [data[a:b - 1][~gone[a:b - 1]].tobytes() for a, b in zip(offsets, offsets[1:])]
+            yield pa.record_batch(
+                [pa.array(row["keys"], key_type), pa.array(np.diff(offsets) - 1), pa.array(np.diff(sums[0])),
+                 pa.array(np.diff(sums[1])), pa.array([hashlib.sha256(k).hexdigest() for k in kept]),
+                 pa.array(kept, pa.binary())],
+                ["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return remove
 

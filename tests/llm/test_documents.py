@@ -6,9 +6,12 @@ All texts are made up for the tests, personal data included.
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm import (decontamination, jaccard_join, line_dedup, mixing, personal_data,
@@ -124,6 +127,16 @@ def test_repeated_text(spark, most_stretches):
     assert [got[i] for i in range(len(texts))] == repeats_by_brute_force(texts)
 
 
+def test_blocks_of_a_batch_are_read_one_at_a_time():
+    marks, n = np.arange(20_000, dtype=np.uint64).tobytes(), np.ones(20_000, "<i4").tobytes()
+    batch = pa.RecordBatch.from_pydict({"block": [str(i) for i in range(50)], "mark": [marks] * 50, "whole": [marks] * 50, "n": [n] * 50})
+    tracemalloc.start()
+    assert sum(part.num_rows for part in repeated_text._deal_marks(4)([batch])) == 200
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < batch.nbytes / 4
+
+
 def test_line_runs_go_where_they_come_again(spark):
     run = ["alpha beta gamma", "", "delta epsilon", "zeta eta theta iota"]
     texts = ["\n".join(["first", *run, "end"]), "\n".join(["other", *run[:3], "else"]),
