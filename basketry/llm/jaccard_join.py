@@ -29,9 +29,11 @@ from basketry.llm.words import NOT_SPACE, chunks, mix, shingle_hashes, words
 from basketry.operators.components import connected_components
 from basketry.sources.workspace import free_shuffle_files, new_work_dir
 
-#: Frequencies are counted in this many slots of hashes, whatever the corpus size.
-SLOTS = 1 << 20
-SLOTS_A_ROW = 1 << 14
+#: Frequencies are counted in slots of hashes, one for so many bytes of text.  With fewer,
+#: rare n-grams of a large corpus can't be told from common ones.  A task holds a byte for each slot.
+BYTES_A_SLOT = 64
+SLOT_BITS = range(20, 27)
+SLOTS_A_ROW = 1 << 18
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
 FIRST_HUBS = 4
@@ -75,39 +77,50 @@ def _read(folder: str, column: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), np.uint8)
 
 
-def _count_slots(size: int):
+def _slot_bits(text_bytes: int) -> int:
+    return min(max((text_bytes // BYTES_A_SLOT).bit_length(), SLOT_BITS[0]), SLOT_BITS[-1])
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _count_slots(size: int, bits: int):
+    """A task counts up to 255 in a slot: beyond that, an n-gram is common anyway."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(1 << bits, np.uint8)
         for rows in chunks(batches, "text"):
-            hashes, _, _ = _sets(rows["text"], size)
-            counts += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
-        rows = counts.reshape(-1, SLOTS_A_ROW)
-        yield pa.record_batch([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])],
-                              ["row", "counts"])
+            slots, times = np.unique(_slots(_sets(rows["text"], size)[0], bits), return_counts=True)
+            counts[slots] = np.minimum(counts[slots] + times, 255)
+        for row, part in enumerate(counts.reshape(-1, SLOTS_A_ROW)):
+            yield pa.record_batch([pa.array([row], pa.int32()), pa.array([pa.compress(part, "zstd", asbytes=True)])],
+                                  ["row", "counts"])
 
     return count
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The order of magnitude of each slot's count."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for row, counts in zip(batch["row"].to_pylist(), batch["counts"].to_pylist()):
-            total[row] = total.get(row, 0) + np.frombuffer(counts, np.int64)
-    yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
-                          ["row", "counts"])
+        for row, counts in zip(batch["row"].to_pylist(), batch["counts"]):
+            part = np.frombuffer(pa.decompress(counts.as_buffer(), SLOTS_A_ROW, "zstd"), np.uint8)
+            total[row] = total.get(row, 0) + part.astype(np.uint32)
+    yield pa.record_batch([pa.array(list(total), pa.int32()),
+                           pa.array([np.log2(x + 1.0).astype(np.uint8).tobytes() for x in total.values()], pa.binary())],
+                          ["row", "magnitudes"])
 
 
-def _prefixes(frequencies: str, size: int, percent: int):
+def _prefixes(frequencies: str, size: int, percent: int, bits: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _read(frequencies, "counts").view(np.int64)
+        magnitudes = _read(frequencies, "magnitudes")
         for rows in chunks(batches, "text"):
             hashes, text, first = _sets(rows["text"], size)
             n = np.diff(first)
             few, many = _class_counts(hashes, text, np.full(len(n), 4)), _class_counts(hashes, text, _class_bits(n))
             prints = _fingerprints(hashes, first)
             # slots also count other n-grams, so that only large differences say something
-            rare = np.log2(counts[(hashes >> np.uint64(44)).astype(np.int64)] + 1).astype(np.int8)
-            order = np.lexsort((hashes, rare, text))
+            order = np.lexsort((hashes, magnitudes[_slots(hashes, bits)], text))
             place = np.arange(len(text)) - first[text]
             inside = place < (n - -(-percent * n // 100) + 1)[text]
             ends = np.concatenate([[0], np.cumsum(np.bincount(text[inside], minlength=rows.num_rows))])
@@ -237,9 +250,10 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
     kind = dict(docs.dtypes)[key]
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     frequencies, prefixes = new_work_dir(spark, "frequencies"), new_work_dir(spark, "prefixes")
-    (docs.select("text").mapInArrow(_count_slots(size), "row int, counts binary").repartition(8, "row")
-     .mapInArrow(_add_up, "row int, counts binary").write.parquet(frequencies))
-    docs.mapInArrow(_prefixes(frequencies, size, percent),
+    bits = _slot_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    (docs.select("text").mapInArrow(_count_slots(size, bits), "row int, counts binary").repartition(8, "row")
+     .mapInArrow(_add_up, "row int, magnitudes binary").write.parquet(frequencies))
+    docs.mapInArrow(_prefixes(frequencies, size, percent, bits),
                     f"key {kind}, n long, print long, prefix array<long>, few array<smallint>, many array<smallint>").write.parquet(prefixes)
     found = spark.read.parquet(prefixes)
 

@@ -101,6 +101,14 @@ def test_near_copies(spark):
     assert [got[i] for i in range(len(texts))] == groups_by_brute_force(texts)
 
 
+def test_frequency_slots_grow_with_the_texts(spark, monkeypatch):
+    assert all(size / 2 ** jaccard_join._slot_bits(size) <= 64 for size in (1 << 27, 1 << 30, 1 << 32))
+    texts = made_texts(3, 30)
+    monkeypatch.setattr(jaccard_join, "SLOT_BITS", range(23, 24))
+    got = {r[0]: tuple(r)[1:] for r in jaccard_join.near_copies(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == groups_by_brute_force(texts)
+
+
 def repeats_by_brute_force(texts, size=200):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + size] for d in data for i in range(len(d) - size + 1))
