@@ -40,6 +40,8 @@ from basketry.sources.workspace import new_work_dir
 LENGTH = 200
 ANCHOR = 64
 BLOCK_BYTES = 2 << 20
+#: Bytes of a block that are hashed at a time; each takes some fifty bytes of memory meanwhile.
+PIECE_BYTES = 1 << 18
 #: Stretches that one mark may bring into a shard.
 MOST_STRETCHES = 5_000
 MARKS_A_GROUP = 1_000_000
@@ -63,17 +65,32 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     if not len(at):
         return {c: np.zeros(0, np.int64) for c in ("first", "n", "mark", "whole")}
     place_bits = np.uint64(len(data).bit_length())
-    hashes = mix(string_hashes(data, ANCHOR, BYTE_VALUES))
-    low = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
-    width, wanted = 1, LENGTH - ANCHOR + 1
-    while 2 * width <= wanted:
-        low, width = np.minimum(low[:-width], low[width:]), 2 * width
-    low = np.minimum(low[:len(low) - (wanted - width)], low[wanted - width:])[at]
-    new = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (at[1:] != at[:-1] + 1)]))
-    first, n = at[new], np.diff(np.append(new, len(at)))
-    marks = hashes[(low[new] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)]
-    return {"first": first, "n": n, "mark": marks,
-            "whole": mix(string_hashes(data, n + LENGTH - 1, BYTE_VALUES, first) + n.astype(np.uint64))}
+    none, last = np.zeros(0, np.int64), (-1, -1)
+    firsts, marks, whole = [none], [none.astype(np.uint64)], [none.astype(np.uint64)]
+    for begin in range(0, len(data), PIECE_BYTES):
+        own = at[slice(*np.searchsorted(at, [begin, begin + PIECE_BYTES]))]
+        if not len(own):
+            continue
+        hashes = mix(string_hashes(data[begin:begin + PIECE_BYTES + LENGTH - 1], ANCHOR, BYTE_VALUES))
+        low = hashes >> place_bits << place_bits | np.arange(begin, begin + len(hashes), dtype=np.uint64)
+        width, wanted = 1, LENGTH - ANCHOR + 1
+        while 2 * width <= wanted:
+            low, width = np.minimum(low[:-width], low[width:]), 2 * width
+        low = np.minimum(low[:len(low) - (wanted - width)], low[wanted - width:])[own - begin]
+        place = (low & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+        # a stretch may have begun in the piece before
+        new = np.flatnonzero((np.diff(place, prepend=last[1]) != 0) | (np.diff(own, prepend=last[0]) != 1))
+        firsts.append(own[new])
+        marks.append(hashes[place[new] - begin])
+        last = (own[-1], place[-1])
+    first = np.concatenate(firsts)
+    n = np.diff(np.append(np.searchsorted(at, first), len(at)))
+    for begin in range(0, len(data), PIECE_BYTES):
+        own = slice(*np.searchsorted(first, [begin, begin + PIECE_BYTES]))
+        # all strings of a stretch hold its mark, so none is as long as two strings
+        whole.append(mix(string_hashes(data[begin:begin + PIECE_BYTES + 2 * LENGTH], n[own] + LENGTH - 1, BYTE_VALUES,
+                                       first[own] - begin) + n[own].astype(np.uint64)))
+    return {"first": first, "n": n, "mark": np.concatenate(marks), "whole": np.concatenate(whole)}
 
 
 def _cut(key_type: pa.DataType):
@@ -196,7 +213,7 @@ def _deal_open(kinds: str, groups: int, counted: bool):
 
 def _repeated_in_shard(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Whether the string at each start equals that at another start."""
-    order = suffix_array(text.astype(np.int64), LENGTH)
+    order = suffix_array(text, LENGTH)
     is_start = np.zeros(len(text), bool)
     is_start[starts] = True
     order = order[is_start[order]]

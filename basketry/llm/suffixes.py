@@ -19,8 +19,10 @@ def _sorted(high: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     if bits + low > 64:
         order = np.argsort(high, kind="stable")
         return high[order], order
-    packed = np.sort(high << np.uint64(low) | np.arange(len(high), dtype=np.uint64))
-    return packed >> np.uint64(low), (packed & np.uint64((1 << low) - 1)).astype(np.int64)
+    packed = high << np.uint64(low)
+    packed |= np.arange(len(high), dtype=np.uint64)
+    packed.sort()
+    return packed >> np.uint64(low), (packed & np.uint64((1 << low) - 1)).view(np.int64)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
@@ -35,7 +37,9 @@ def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate([tokens.astype(np.uint64) + np.uint64(1), np.zeros(done, np.uint64)])
     keys = padded[:n].copy()
     for i in range(1, done):
-        keys = keys << np.uint64(token_bits) | padded[i:i + n]
+        keys <<= np.uint64(token_bits)
+        keys |= padded[i:i + n]
+    del padded
     keys, order = _sorted(keys, done * token_bits)
     slots, rank = np.arange(n), np.zeros(n + 1, np.int64)
     group = np.zeros(n, np.int64)

@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+#: Powers are computed so many more at a time, and kept.
+POWERS_STEP = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -38,7 +40,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 def powers(base: int, n: int) -> np.ndarray:
     """The first n powers of base modulo 2**64."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + (1 << 16)), base, np.uint64)
+        steps = np.full(-(-n // POWERS_STEP) * POWERS_STEP, base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]

@@ -17,6 +17,7 @@ import pytest
 from basketry.llm import (decontamination, jaccard_join, line_dedup, mixing, personal_data,
                           repeated_text, token_store)
 from basketry.llm.queries import END_ID, tokenizer_file
+from basketry.llm.words import BYTE_VALUES, string_hashes, utf8
 from basketry.sources.workspace import new_work_dir
 
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -145,6 +146,20 @@ def test_blocks_of_a_batch_are_read_one_at_a_time():
     assert peak < batch.nbytes / 4
 
 
+def test_a_block_is_hashed_piece_by_piece(monkeypatch):
+    texts = [" ".join(f"w{(i * i + t) % 9973}" for i in range(30_000)) for t in range(8)] + ["x" * 1_000, "y"]
+    data, offsets = utf8(pa.array(texts))
+    string_hashes(data, 9, BYTE_VALUES)  # computes powers, which stay
+    tracemalloc.start()
+    found = repeated_text._stretches(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(data)
+    monkeypatch.setattr(repeated_text, "PIECE_BYTES", 333)
+    again = repeated_text._stretches(data, offsets)
+    assert all((found[c] == again[c]).all() for c in ("first", "n", "mark", "whole"))
+
+
 def test_line_runs_go_where_they_come_again(spark):
     run = ["alpha beta gamma", "", "delta epsilon", "zeta eta theta iota"]
     texts = ["\n".join(["first", *run, "end"]), "\n".join(["other", *run[:3], "else"]),
