@@ -37,6 +37,8 @@ from basketry.llm.words import BYTE_VALUES, chunks, mix, release_memory, span_ha
 KEYS_PER_BUCKET = 200_000
 CACHED_PIECES = 1_000_000
 READ_BYTES = 8 << 20
+#: Text that is encoded at a time.
+ENCODED_BYTES = 1 << 20
 
 _ENTRY = np.dtype([("print", "<u4"), ("shard", "<u4"), ("start", "<u8"), ("n", "<u8")])
 _ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -74,10 +76,18 @@ class _Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # hashes of known pieces in ascending order, and the number of each piece
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, self.dtype)
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where hashes stand among the known ones or would go, and whether they are known."""
+        at = np.searchsorted(self.known, hashes)
+        there = at < len(self.known)
+        there[there] = self.known[at[there]] == hashes[there]
+        return at, there
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
         joins = np.array([_JOINABLE.fullmatch(x) is not None for x in pieces])
         order, joinable = np.argsort(~joins, kind="stable").tolist(), int(joins.sum())
         texts = [b"".join(pieces[i] for i in order[at:min(at + self.joined, joinable)])
@@ -86,7 +96,12 @@ class _Encoder:
         found = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, self.dtype) for x in found])
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(pieces[i]) for i in order])) + 1
-        self.known.update(zip((hashes[i] for i in order), range(len(self.starts) - 1, len(self.starts) - 1 + len(order))))
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(order))
+        ascending = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[ascending])
+        self.known = np.insert(self.known, at, hashes[ascending])
+        self.numbers = np.insert(self.numbers, at, numbers[ascending])
         self.starts = np.concatenate([self.starts, ends + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
 
@@ -121,14 +136,13 @@ class _Encoder:
         codes, hashes = pd.factorize(span_hashes(data, starts, ends, BYTE_VALUES))
         if len(self.known) + len(hashes) > CACHED_PIECES:
             self.forget()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
-        if new:
+        new = np.flatnonzero(~self._places(hashes)[1])
+        if len(new):
             one = np.zeros(len(hashes), np.int64)
             one[codes] = np.arange(len(codes))
             whole = data.tobytes()
-            self._learn([hashes[i] for i in new], [whole[starts[i]:ends[i]] for i in one[new]])
-        slots = np.array([self.known[h] for h in hashes], np.int64)[codes] if hashes else codes
+            self._learn(hashes[new], [whole[starts[i]:ends[i]] for i in one[new]])
+        slots = self.numbers[self._places(hashes)[0]][codes]
         first, n = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
         total = np.concatenate([[0], np.cumsum(n)])
         piece_ends = np.searchsorted(starts, offsets)
@@ -148,7 +162,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         encoder, out, at = _Encoder(tokenizer_file), None, 0
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
         last, copy = object(), 0
-        for rows in chunks(batches, "text"):
+        for rows in chunks(batches, "text", ENCODED_BYTES):
             if out is None:
                 system, path = _filesystem(folder)
                 system.create_dir(path, recursive=True)

@@ -191,6 +191,19 @@ def test_token_store_round_trip(spark):
         at += r["n_tokens"]
 
 
+def test_known_pieces_take_little_memory():
+    encoder = token_store._Encoder(tokenizer_file())
+    tracemalloc.start()
+    for part in range(10):
+        text = " ".join(f"w{i}" for i in range(part * 10_000, part * 10_000 + 10_000))
+        ids, _ = encoder.encode(pa.array([text, text]), END_ID)
+        assert ids[:len(ids) // 2].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+    del ids, text
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(encoder.ids) > 100_000 and kept < 40 * 100_000
+
+
 def test_budget_goes_to_siblings_first():
     available = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixing.share_budget(available, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
