@@ -5,12 +5,14 @@ start.  Two sets with a similarity of at least t must share one of their first
 ``n - ceil(t n) + 1`` n-grams in any common order, so only these prefixes are
 joined; rare n-grams come first, which leaves few chance meetings.  Three bounds
 then rule out pairs without looking at the sets: on their sizes, on the places
-of the shared n-gram, and on how the n-grams of each set fall into classes.
+of the shared n-gram, and on parities: n-grams are dealt to classes, and a class
+with an even number of them in one set and an odd number in the other shows a difference.
 What is left is verified once per pair on the whole sets.
 
 An n-gram that many sets share would still give all pairs of them.  Only
 components are asked for, so the sets that share an n-gram are first compared
-with a few of them, the hubs.  Sets that are found in one component need no more
+with a few of them, the hubs.  Those with the most widely shared n-grams come first: edited
+copies of a text are often near enough to the text, but not to each other.  Sets that are found in one component need no more
 comparisons with each other; the rest goes on to more hubs, until no pair
 is open.  No link between different components can be missed that way.
 """
@@ -37,6 +39,8 @@ SLOTS_A_ROW = 1 << 18
 #: The sets wanted for verification are marked in this many bits.
 MARKS = 1 << 23
 FIRST_HUBS = 4
+#: Numbers of 64 parities that go with each n-gram of a set.
+FEW = 4
 NGRAMS_A_GROUP = 1_500_000
 #: Up to this number of pairs, all tasks get the list of the sets that are needed.
 BROADCAST_PAIRS = 1_000_000
@@ -58,16 +62,18 @@ def _fingerprints(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _class_bits(n: np.ndarray) -> np.ndarray:
-    """As many classes as keep chance from making two sets look alike: four n-grams or fewer in each."""
-    return np.maximum(4, np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64) - 2)
+def _parities(hashes: np.ndarray, text: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Whether the number of n-grams of each text with the same last bits is odd, for all combinations
+    of those bits: ``size`` numbers of 64 bits, a power of two.  An n-gram that only one of two sets has changes one bit."""
+    starts = np.concatenate([[0], np.cumsum(size)])
+    bit = 64 * starts[text] + (hashes & (64 * size[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * starts[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
 
 
-def _class_counts(hashes: np.ndarray, text: np.ndarray, bits: np.ndarray) -> pa.Array:
-    """How many n-grams of each text begin with each combination of its number of bits."""
-    starts = np.concatenate([[0], np.cumsum(1 << bits)])
-    counts = np.bincount(starts[text] + (hashes >> (64 - bits[text]).astype(np.uint64)).astype(np.int64), minlength=starts[-1])
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.minimum(counts, 32767).astype(np.int16)))
+def _enough_parities(n: np.ndarray) -> np.ndarray:
+    """Two bits or more for each n-gram, so that few differences fall together."""
+    return 1 << np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64)
 
 
 def _read(folder: str, column: str) -> np.ndarray:
@@ -114,20 +120,23 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prefixes(frequencies: str, size: int, percent: int, bits: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         magnitudes = _read(frequencies, "magnitudes")
+        usual = np.median(magnitudes) + 1
         for rows in chunks(batches, "text"):
             hashes, text, first = _sets(rows["text"], size)
             n = np.diff(first)
-            few, many = _class_counts(hashes, text, np.full(len(n), 4)), _class_counts(hashes, text, _class_bits(n))
+            few, many = _parities(hashes, text, np.full(len(n), FEW)), _parities(hashes, text, _enough_parities(n))
             prints = _fingerprints(hashes, first)
             # slots also count other n-grams, so that only large differences say something
-            order = np.lexsort((hashes, magnitudes[_slots(hashes, bits)], text))
+            magnitude = magnitudes[_slots(hashes, bits)]
+            order = np.lexsort((hashes, magnitude, text))
+            shared = np.bincount(text, magnitude - usual, minlength=len(n))
             place = np.arange(len(text)) - first[text]
             inside = place < (n - -(-percent * n // 100) + 1)[text]
             ends = np.concatenate([[0], np.cumsum(np.bincount(text[inside], minlength=rows.num_rows))])
             yield pa.record_batch(
-                [rows["key"], pa.array(n), pa.array(prints),
+                [rows["key"], pa.array(n), pa.array(prints), pa.array(shared),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[order][inside].view(np.int64))),
-                 few, many], ["key", "n", "print", "prefix", "few", "many"])
+                 few, many], ["key", "n", "print", "shared", "prefix", "few", "many"])
 
     return find
 
@@ -175,28 +184,28 @@ def _near_enough(apart: Column, weight: Column, percent: int) -> Column:
 
 def _may_link(percent: int) -> Column:
     """Bounds on the overlap of two sets by their sizes, by the places of a shared
-    n-gram in both, and by the numbers of their n-grams in a few classes."""
+    n-gram in both, and by some parities."""
     rest = F.least(F.col("n") - F.col("at"), F.col("hub_n") - F.col("hub_at"))
-    apart = F.aggregate(F.zip_with("few", "hub_few", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
+    apart = sum(F.bit_count(F.col("few")[i].bitwiseXOR(F.col("hub_few")[i])) for i in range(FEW))
     return ((100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
             & ((100 + percent) * (F.least("at", "hub_at") + rest) >= percent * (F.col("n") + F.col("hub_n")))
             & _near_enough(apart, F.col("n") + F.col("hub_n"), percent))
 
 
-def _alike_by_class(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose n-grams fall into many classes nearly alike.  The larger set
-    may have more classes, which are then put together."""
+def _alike_by_class(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The pairs with few different parities.  The larger set may have more of
+    them, which are then put together."""
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("print").alias(end), F.col("many").alias(f"many_{end}")), end)
+        pairs = pairs.join(parities.select(F.col("print").alias(end), F.col("many").alias(f"many_{end}")), end)
     a_first = F.size("many_a") <= F.size("many_b")
     small, large = (F.when(c, F.col("many_a")).otherwise(F.col("many_b")) for c in (a_first, ~a_first))
     pairs = pairs.select("a", "b", "weight", small.alias("small"), large.alias("large"))
-    step = (F.size("large") / F.size("small")).cast("int")
+    last = (F.size("large") / F.size("small")).cast("int") - 1
 
-    def differs(x: Column, i: Column) -> Column:
-        return F.abs(x - F.aggregate(F.slice("large", i * step + 1, step), F.lit(0), lambda s, y: s + y))
+    def differ(x: Column, i: Column) -> Column:
+        return F.bit_count(F.aggregate(F.sequence(F.lit(0), last), x, lambda s, k: s.bitwiseXOR(F.col("large")[i + k * F.size("small")])))
 
-    apart = F.aggregate(F.transform("small", differs), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.transform("small", differ), F.lit(0), lambda s, x: s + x)
     return pairs.where(_near_enough(apart, F.col("weight"), percent)).select("a", "b", "weight")
 
 
@@ -254,16 +263,18 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
     (docs.select("text").mapInArrow(_count_slots(size, bits), "row int, counts binary").repartition(8, "row")
      .mapInArrow(_add_up, "row int, magnitudes binary").write.parquet(frequencies))
     docs.mapInArrow(_prefixes(frequencies, size, percent, bits),
-                    f"key {kind}, n long, print long, prefix array<long>, few array<smallint>, many array<smallint>").write.parquet(prefixes)
+                    f"key {kind}, n long, print long, shared double, prefix array<long>, few array<long>, many array<long>").write.parquet(prefixes)
     found = spark.read.parquet(prefixes)
 
     once = found.where("n > 0").dropDuplicates(["print"])
-    members = once.select("print", F.col("n").cast("int"), "few", F.posexplode("prefix").alias("at", "ngram"))
     same = Window.partitionBy("ngram")
-    members = (members.withColumn("sharing", F.count(F.lit(1)).over(same)).where("sharing > 1")
-               .withColumn("rank", F.row_number().over(same.orderBy("print")))
-               .withColumn("component", F.col("print")).checkpoint())
-    classes = found.where("n > 0").select("print", "many").dropDuplicates(["print"])
+    # most n-grams are in one set only, so the rest of what is known of the sets comes later
+    members = (once.select("print", F.posexplode("prefix").alias("at", "ngram"))
+               .withColumn("sharing", F.count(F.lit(1)).over(same)).where("sharing > 1")
+               .join(once.select("print", F.col("n").cast("int"), "shared", "few"), "print")
+               .withColumn("rank", F.row_number().over(same.orderBy(F.desc("shared"), "print")))
+               .withColumn("component", F.col("print")).drop("shared").checkpoint())
+    parities = found.where("n > 0").select("print", "many").dropDuplicates(["print"])
     links, done, hubs = None, 0, FIRST_HUBS
     while not members.isEmpty():
         free_shuffle_files(spark)
@@ -274,7 +285,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90, key: str = "d
                  .where(_may_link(percent))
                  .groupBy(F.col("hub_print").alias("a"), F.col("print").alias("b"))
                  .agg(F.max(F.col("n") + F.col("hub_n")).alias("weight")))
-        pairs = _alike_by_class(pairs, classes, percent).checkpoint()
+        pairs = _alike_by_class(pairs, parities, percent).checkpoint()
         sets = _sets_of(docs.select("text"), pairs.select(F.explode(F.array("a", "b")).alias("print")), size)
         new = _verified(pairs, sets, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()

@@ -92,6 +92,26 @@ def groups_by_brute_force(texts):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_edited_copies_are_compared_with_few_others(spark, monkeypatch):
+    """Made-up copies of one text, each with edits of its own: near enough to the text, but not to each other."""
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for copy in range(150):
+        words = list(original)
+        for at in rng.sample(range(0, 200, 4), 3 if copy % 2 else 6):
+            words[at] = f"x{copy}-{at}"
+        texts.insert(rng.randrange(len(texts) + 1), " ".join(words))
+    compared, alike = [], jaccard_join._alike_by_class
+    monkeypatch.setattr(jaccard_join, "_alike_by_class", lambda pairs, *rest: compared.append(pairs.count()) or alike(pairs, *rest))
+    got = {r["doc_id"]: r["component"] for r in jaccard_join.near_copies(table(spark, texts)).collect()}
+    home = texts.index(" ".join(original))
+    linked = {i for i, text in enumerate(texts) if text.count("x") <= 3}
+    assert home in linked and len(linked) == 76
+    assert got == {i: min(linked) if i in linked else i for i in range(len(texts))}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_near_copies(spark):
     chain = " ".join(f"c{i}" for i in range(120)).split()
     texts = made_texts(1, 60) + ODD_TEXTS + ODD_TEXTS
